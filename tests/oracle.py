@@ -29,7 +29,7 @@ def spark_frame(df) -> pd.DataFrame:
 
 def _norm(v):
     """A sortable, comparable key: (0,) null, (1, number), (2, text), (3, bool)."""
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return (0, 0)
     if isinstance(v, (bool, np.bool_)):
         return (3, int(bool(v)))
