@@ -33,3 +33,24 @@ def period_lags(monthly: DataFrame, keys: list[str], block: str = "date_block_nu
             F.sum(value).over(base.rangeBetween(-mean_window, -1)), F.lit(0.0)
         ) / F.lit(float(mean_window))
     return monthly.withColumns(cols)
+
+
+def month_grid(monthly: DataFrame, keys: list[str], last_block: int, block: str = "date_block_num",
+               value: str = "units") -> DataFrame:
+    """Complete each key's monthly history from its first block through ``last_block``.
+
+    Blocks without rows get ``value`` 0; ``age`` counts blocks since the
+    key's first block. The grid is generated per key with ``sequence`` and
+    joined back on the monthly totals, so it grows with keys x months only.
+    """
+    firsts = monthly.groupBy(*keys).agg(F.min(block).alias("_first"))
+    grid = firsts.where(F.col("_first") <= last_block).select(
+        *keys, "_first",
+        F.explode(F.sequence(F.col("_first"), F.lit(last_block))).alias(block),
+    )
+    return (
+        grid.join(monthly.where(F.col(block) <= last_block), [*keys, block], "left")
+        .withColumn(value, F.coalesce(F.col(value), F.lit(0.0)))
+        .withColumn("age", (F.col(block) - F.col("_first")).cast("int"))
+        .drop("_first")
+    )
