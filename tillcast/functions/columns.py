@@ -47,8 +47,8 @@ def coerce_date(col) -> Column:
     """Text as a date, written YYYY-MM-DD or DD.MM.YYYY; impossible dates are null."""
     text = _c(col)
     return (
-        F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-        .when(text.rlike(DOTTED_DATE_PATTERN), F.try_to_date(text, F.lit("dd.MM.yyyy")))
+        F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+        .when(text.rlike(DOTTED_DATE_PATTERN), F.try_to_date(text, "dd.MM.yyyy"))
     )
 
 
