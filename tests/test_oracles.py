@@ -6,13 +6,17 @@ import pkgutil
 import pytest
 
 import tillcast.plans
+import tillcast.streaming
 from tests.oracle import assert_same, duck_frame, spark_frame
 
 
 def _pairs():
     found = []
-    for info in pkgutil.iter_modules(tillcast.plans.__path__):
-        mod = importlib.import_module(f"tillcast.plans.{info.name}")
+    modules = [f"tillcast.plans.{i.name}" for i in pkgutil.iter_modules(tillcast.plans.__path__)]
+    modules += [f"tillcast.streaming.{i.name}" for i in pkgutil.iter_modules(tillcast.streaming.__path__)]
+    for name in modules:
+        mod = importlib.import_module(name)
+        info = type("info", (), {"name": name.rsplit(".", 1)[1]})
         for attr in dir(mod):
             if attr.endswith("_SQL"):
                 fn = getattr(mod, attr[:-4].lower(), None)

@@ -159,3 +159,19 @@ def main(argv=None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def stage_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleared dataset as a headed text stage and read it back under its declared schema."""
+    import os
+    import uuid
+
+    from tillcast.session import checkpoint_dir
+    from tillcast.sources.stage_files import read_stage, write_stage
+
+    path = os.path.join(checkpoint_dir(spark), f"cleared-stage-{uuid.uuid4().hex}")
+    write_stage(prepare_sales(spark, root), path)
+    return read_stage(spark, path, CLEARED)
+
+
+STAGE_CSV_ROUNDTRIP_SQL = PREPARE_SALES_SQL
