@@ -189,35 +189,47 @@ def fence_filter(df: DataFrame, column: str, approximate: bool = False) -> DataF
     )
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair over rows where both are present, in one pass.
+def correlation_matrix(df: DataFrame, columns: Sequence[str], pairs_per_pass: int = 7) -> DataFrame:
+    """Pearson r for every ordered pair over rows where both are present.
 
-    r is null with fewer than two complete rows or when either column is
-    constant over them; the diagonal is exactly 1 otherwise.
+    r = covariance / (sd_a * sd_b) with ``try_divide``, so a constant column
+    (zero variance) or fewer than two complete rows give null instead of an
+    error; the diagonal is exactly 1 otherwise. Pairs are aggregated a few at
+    a time so that each aggregate stays narrow enough for code generation.
     """
     cols = list(columns)
-    aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = cols[i], cols[j]
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        aggs += [
-            F.count_if(both).alias(f"n_{i}_{j}"),
-            F.corr(xa, xb).alias(f"r_{i}_{j}"),
-            (F.min(xa) < F.max(xa)).alias(f"va_{i}_{j}"),
-            (F.min(xb) < F.max(xb)).alias(f"vb_{i}_{j}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        ok = (F.col(f"n_{i}_{j}") >= 2) & F.col(f"va_{i}_{j}") & F.col(f"vb_{i}_{j}")
-        r = F.when(ok, F.lit(1.0) if i == j else F.col(f"r_{i}_{j}"))
-        for a, b in ({(cols[i], cols[j]), (cols[j], cols[i])}):
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 r.alias("r"), F.col(f"n_{i}_{j}").alias("n_pairs")))
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    parts = []
+    for start in range(0, len(pairs), pairs_per_pass):
+        chunk = pairs[start:start + pairs_per_pass]
+        aggs = []
+        for i, j in chunk:
+            a, b = cols[i], cols[j]
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            xa = F.when(both, F.col(a).cast("double"))
+            xb = F.when(both, F.col(b).cast("double"))
+            aggs += [
+                F.count_if(both).alias(f"n_{i}_{j}"),
+                F.covar_samp(xa, xb).alias(f"c_{i}_{j}"),
+                F.var_samp(xa).alias(f"va_{i}_{j}"),
+                F.var_samp(xb).alias(f"vb_{i}_{j}"),
+            ]
+        wide = df.agg(*aggs)
+        rows = []
+        for i, j in chunk:
+            n = F.col(f"n_{i}_{j}")
+            r = F.try_divide(F.col(f"c_{i}_{j}"), F.sqrt(F.col(f"va_{i}_{j}") * F.col(f"vb_{i}_{j}")))
+            if i == j:
+                r = F.when(r.isNotNull(), F.lit(1.0))
+            r = F.when(n >= 2, r)
+            for a, b in {(cols[i], cols[j]), (cols[j], cols[i])}:
+                rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                     r.alias("r"), n.alias("n_pairs")))
+        parts.append(wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def correlated_pairs(matrix: DataFrame, threshold: float = 0.8, absolute: bool = False) -> DataFrame:
