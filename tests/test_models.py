@@ -8,6 +8,7 @@ from tillcast.ml.settings import DEFAULT, TUNED
 from tillcast.plans.modeling import patience_stop
 
 FEATURES = ["shop_id", "item_id", "date_block_num", "promo", "zero_stock_days", "noise"]
+QUICK = DEFAULT.replace(rounds=20)
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,7 @@ def planted(spark):
 def test_model_beats_mean_and_ranks_signal(planted):
     train = planted.where("date_block_num < 25")
     test = planted.where("date_block_num = 25")
-    model = tr.fit(train, FEATURES, "item_cnt_day", DEFAULT)
+    model = tr.fit(train, FEATURES, "item_cnt_day", QUICK)
     m = tr.metrics(model.score(test), "item_cnt_day")
     assert m["n"] == 400
     assert m["rmse"] < 0.5 * tr.mean_baseline_rmse(train, test, "item_cnt_day")
@@ -46,14 +47,14 @@ def test_model_beats_mean_and_ranks_signal(planted):
 def test_ablation_loses_accuracy_without_promo(planted):
     train = planted.where("date_block_num < 25")
     test = planted.where("date_block_num = 25")
-    with_promo = tr.metrics(tr.fit(train, FEATURES, "item_cnt_day", DEFAULT).score(test), "item_cnt_day")
+    with_promo = tr.metrics(tr.fit(train, FEATURES, "item_cnt_day", QUICK).score(test), "item_cnt_day")
     without = [f for f in FEATURES if f != "promo"]
-    no_promo = tr.metrics(tr.fit(train, without, "item_cnt_day", DEFAULT).score(test), "item_cnt_day")
+    no_promo = tr.metrics(tr.fit(train, without, "item_cnt_day", QUICK).score(test), "item_cnt_day")
     assert no_promo["rmse"] > 2 * with_promo["rmse"]
 
 
 def test_missing_feature_is_an_error(planted):
-    model = tr.fit(planted.where("date_block_num < 3"), FEATURES, "item_cnt_day", DEFAULT.replace(rounds=2))
+    model = tr.fit(planted.where("date_block_num < 3"), FEATURES, "item_cnt_day", QUICK.replace(rounds=2))
     with pytest.raises(tr.MissingFeature):
         model.score(planted.drop("promo"))
     # Column order does not matter: features are bound by name.

@@ -6,8 +6,8 @@ it. Only metrics, trees and settings come back to the driver; result tables
 are small summaries built from them.
 
 Boosting rounds are bounded by a :class:`~tillcast.ml.settings.RoundBudget`
-(default 20 rounds per fit, learning rate raised to keep rounds x rate);
-pass ``budget=None`` to run settings exactly as given.
+(default: the first 20 rounds of each model, identical to the first 20 trees
+of the full fit); pass ``budget=None`` to run settings exactly as given.
 
 Run as a job::
 
