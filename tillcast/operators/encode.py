@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 from tillcast.operators.ordering import dense_index
 
 
+def dictionary_from_values(values: DataFrame) -> DataFrame:
+    """Codes for a long (column_name, value) table of text values (nulls ignored)."""
+    distinct = values.where(F.col("value").isNotNull()).distinct()
+    indexed = dense_index(distinct, ["column_name", "value"], name="_pos")
+    starts = indexed.groupBy("column_name").agg(F.min("_pos").alias("_start"))
+    return indexed.join(F.broadcast(starts), "column_name").select(
+        "column_name", "value", (F.col("_pos") - F.col("_start")).cast("int").alias("code")
+    )
+
+
 def build_dictionaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value, code) for every distinct non-null text value of each column.
 
@@ -26,12 +36,7 @@ def build_dictionaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for c in columns:
         part = df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         parts = part if parts is None else parts.unionByName(part)
-    distinct = parts.where(F.col("value").isNotNull()).distinct()
-    indexed = dense_index(distinct, ["column_name", "value"], name="_pos")
-    starts = indexed.groupBy("column_name").agg(F.min("_pos").alias("_start"))
-    return indexed.join(F.broadcast(starts), "column_name").select(
-        "column_name", "value", (F.col("_pos") - F.col("_start")).cast("int").alias("code")
-    )
+    return dictionary_from_values(parts)
 
 
 def apply_dictionary(df: DataFrame, column: str, dictionary: DataFrame, out: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ from tillcast.ml.settings import (
 )
 from tillcast.operators import aggregates as agg
 from tillcast.operators import splits
-from tillcast.operators.encode import apply_dictionary, build_dictionaries
+from tillcast.operators.encode import apply_dictionary, dictionary_from_values
 from tillcast.operators.joins import attach_group_stats
 from tillcast.operators.ordering import dense_index
 from tillcast.operators.profile import histogram
@@ -353,7 +353,7 @@ def ablation_table(spark: SparkSession, root: str) -> DataFrame:
     """Cleared rows with label-coded ids, stock-out nulls as 0 and the date as epoch nanoseconds."""
     sales, stock, catalog = read_sales(spark, root), read_stock(spark, root), read_catalog(spark, root)
     rows = prep.filled(prep.joined_sales(sales, stock, catalog))
-    dictionary = build_dictionaries(rows, ABLATION_CODED + ["item_category"])
+    dictionary = dictionary_from_values(prep.cleared_values(sales, catalog, ABLATION_CODED + ["item_category"]))
     for c in ABLATION_CODED + ["item_category"]:
         rows = apply_dictionary(rows, c, dictionary)
     return rows.withColumns({

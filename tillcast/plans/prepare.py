@@ -45,10 +45,40 @@ def filled(joined: DataFrame) -> DataFrame:
     )
 
 
+def cleared_values(sales: DataFrame, catalog: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value) for every distinct value the filled cleared rows hold, without the joins.
+
+    Left joins keep every sales value, so sales columns come straight from the
+    sales table. A catalog value appears when some sold item id matches its
+    row; 'unknown' and -1 appear when a sold item has no catalog row or the
+    matched row lacks the value. Only one sales column is read for this, so
+    the dictionary never repeats the two large joins.
+    """
+    sold = sales.select(F.col("item_id").cast("string").alias("_t")).distinct()
+    ids = catalog.select(F.col("item_id").alias("_cid"), "item_category_id", "item_category")
+    matched = ids.join(sold, ids["_cid"] == sold["_t"], "left_semi")
+    unmatched = sold.join(ids, sold["_t"] == ids["_cid"], "left_anti")
+    fills = {"item_category_id": F.lit(-1).cast("long"), "item_category": F.lit(UNKNOWN_CATEGORY)}
+    parts = []
+    for c in columns:
+        if c in fills:
+            parts.append(matched.select(F.lit(c).alias("column_name"),
+                                        F.coalesce(F.col(c), fills[c]).cast("string").alias("value")))
+            parts.append(unmatched.select(F.lit(c).alias("column_name"),
+                                          fills[c].cast("string").alias("value")).distinct())
+        else:
+            parts.append(sales.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def prepare(sales: DataFrame, stock: DataFrame, catalog: DataFrame) -> DataFrame:
     """The cleared dataset, with the category text replaced by its code."""
     rows = filled(joined_sales(sales, stock, catalog))
-    dictionary = build_dictionaries(rows, ["item_category"])
+    dictionary = build_dictionaries(cleared_values(sales, catalog, ["item_category"]).select(
+        F.col("value").alias("item_category")), ["item_category"])
     return apply_dictionary(rows, "item_category", dictionary).select(CLEARED_COLUMNS)
 
 

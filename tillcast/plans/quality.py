@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import block_of, block_month, block_year, coerce_numeric, delay_days, epoch_nanos
-from tillcast.operators.encode import build_dictionaries
+from tillcast.operators.encode import dictionary_from_values
 from tillcast.operators.profile import null_profile as null_shares
 from tillcast.plans import prepare as prep
 from tillcast.sources.schemas import SALES_DAILY
@@ -273,9 +273,8 @@ _ENCODED = ["shop_id", "item_id", "brand_id", "item_category_id", "item_category
 
 def label_encode_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Codes 0..k-1 in text order for the id and category columns of the cleared rows."""
-    sales, stock, catalog = read_sales(spark, root), read_stock(spark, root), read_catalog(spark, root)
-    rows = prep.filled(prep.joined_sales(sales, stock, catalog))
-    return build_dictionaries(rows, _ENCODED)
+    sales, catalog = read_sales(spark, root), read_catalog(spark, root)
+    return dictionary_from_values(prep.cleared_values(sales, catalog, _ENCODED))
 
 
 LABEL_ENCODE_DICTIONARY_SQL = f"""
