@@ -250,9 +250,10 @@ def backtest(f: DataFrame, settings: ModelSettings, test_block: int = 25) -> dic
             "mae": m["mae"], "naive_rmse": naive["rmse"]}
 
 
-def backtest_last_month(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def backtest_last_month(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
+                        settings: ModelSettings = TUNED) -> DataFrame:
     """Tuned settings trained before block 25 with train-only shop and brand statistics; scored on 25."""
-    row = backtest(feature_table(spark, root), effective(TUNED, budget))
+    row = backtest(feature_table(spark, root), effective(settings, budget))
     return _frame(spark, [row], "n_train bigint, n_test bigint, rmse double, mae double, naive_rmse double")
 
 
@@ -404,18 +405,20 @@ def request_features(requests: DataFrame, monthly: DataFrame, block: int = 26) -
         "month_of_year", (F.pmod(F.col("date_block_num"), F.lit(12)) + 1).cast("double"))
 
 
-def forecast_month(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def forecast_month(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
+                   settings: ModelSettings = TUNED) -> DataFrame:
     sales = read_sales(spark, root)
     train = cut_lineage(monthly_training(sales))
-    model = tr.fit(train, MONTHLY_FEATURES, "units", effective(TUNED, budget))
+    model = tr.fit(train, MONTHLY_FEATURES, "units", effective(settings, budget))
     monthly = agg.units_by(sales, ["shop_id", "item_id", "date_block_num"], with_rows=False)
     req = request_features(read_requests(spark, root), monthly)
     return model.score(req).select("ID", clip("prediction", 0.0, 20.0).alias("item_cnt_month"))
 
 
-def forecast_march(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def forecast_march(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
+                   settings: ModelSettings = TUNED) -> DataFrame:
     """March 2020 units per request from a monthly model on all history, clipped to [0, 20]."""
-    return forecast_month(spark, root, budget)
+    return forecast_month(spark, root, budget, settings)
 
 
 def forecast_holdout_check(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> dict:
@@ -436,11 +439,11 @@ CONSTANT_FEATURES = {"month": 3, "item_price": 1.0, "day": 15, "day_of_week": 3,
                      "lag_2_months": 0.0, "rolling_mean_3_months": 0.0, "log_item_price": 0.0}
 
 
-def forecast_constant_features(spark: SparkSession, root: str,
-                               budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def forecast_constant_features(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
+                               settings: ModelSettings = TUNED) -> DataFrame:
     """The daily model on all history scored on request rows completed with fixed constants."""
     f = feature_table(spark, root)
-    model = tr.fit(f, FEATURES, LABEL, effective(TUNED, budget))
+    model = tr.fit(f, FEATURES, LABEL, effective(settings, budget))
     req = read_requests(spark, root).withColumns({k: F.lit(v) for k, v in CONSTANT_FEATURES.items()})
     return model.score(req).select("ID", clip("prediction", 0.0, 20.0).alias("item_cnt_month"))
 
@@ -452,21 +455,36 @@ def write_forecast(df: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- entry point
 
+SETTINGS_FIELDS = ["max_depth", "learning_rate", "rounds", "min_leaf_rows", "subsample", "feature_fraction",
+                   "min_split_gain", "max_bins"]
+
+
+def load_settings(path: str | None) -> ModelSettings:
+    """Settings kept by a search (``best_settings.json``), or the tuned defaults."""
+    if not path:
+        return TUNED
+    with open(path) as fh:
+        best = json.load(fh)
+    return TUNED.replace(**{k: best[k] for k in SETTINGS_FIELDS})
+
+
 def main(argv=None) -> None:
     jobs = {
         "fit_regressor": lambda s, a: fit_regressor(s, a.input, model_path=os.path.join(a.output, "model")),
         "compare_models": lambda s, a: compare_models(s, a.input),
         "baseline_model_report": lambda s, a: baseline_model_report(s, a.input),
-        "backtest_last_month": lambda s, a: backtest_last_month(s, a.input),
+        "backtest_last_month": lambda s, a: backtest_last_month(s, a.input, settings=load_settings(a.settings)),
         "tune_model": lambda s, a: tune_model(s, a.input, trials=a.trials),
-        "forecast_march": lambda s, a: forecast_march(s, a.input),
-        "forecast_constant_features": lambda s, a: forecast_constant_features(s, a.input),
+        "forecast_march": lambda s, a: forecast_march(s, a.input, settings=load_settings(a.settings)),
+        "forecast_constant_features": lambda s, a: forecast_constant_features(
+            s, a.input, settings=load_settings(a.settings)),
     }
     parser = argparse.ArgumentParser(description="tillcast model jobs")
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--trials", type=int, default=SEARCH_TRIALS)
+    parser.add_argument("--settings", default=None, help="best_settings.json kept by tune_model")
     args = parser.parse_args(argv)
     from tillcast.session import get_session
 
@@ -478,6 +496,7 @@ def main(argv=None) -> None:
         result.write.mode("overwrite").parquet(os.path.join(args.output, args.job))
         if args.job == "tune_model":
             best = result.where("is_best").first().asDict()
+            # Kept for the backtest and forecast jobs (--settings).
             with open(os.path.join(args.output, "best_settings.json"), "w") as fh:
                 json.dump(best, fh, indent=2)
     print(json.dumps({"job": args.job, "output": args.output}))

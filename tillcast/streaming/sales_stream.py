@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +111,7 @@ def _upsert_batch(target: str, keys: list[str]):
         spark = batch.sparkSession
         try:
             current = spark.read.parquet(target)
-        except Exception:
+        except AnalysisException:
             current = None
         if current is None:
             merged = batch
@@ -171,6 +172,30 @@ def stream_shop_month_totals(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(run, "table"))
 
 
+def main(argv=None) -> None:
+    """Entry point: ``python -m tillcast.streaming.sales_stream <job> --source --target --checkpoint``."""
+    import argparse
+
+    jobs = {"load": load_increment, "daily_totals": daily_totals, "shop_month_totals": shop_month_totals}
+    parser = argparse.ArgumentParser(description="sales stream jobs")
+    parser.add_argument("job", choices=sorted(jobs))
+    parser.add_argument("--source", required=True, help="folder receiving sales Parquet files")
+    parser.add_argument("--target", required=True, help="table folder to write")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
+    parser.add_argument("--pattern", default="sales_daily*.parquet")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    args = parser.parse_args(argv)
+    from tillcast.session import get_session
+
+    spark = get_session(f"tillcast-stream-{args.job}")
+    jobs[args.job](spark, args.source, args.target, args.checkpoint, args.pattern,
+                   args.max_files_per_trigger).awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
+
+
 _COLS = ", ".join(f"{c} AS {RENAMED[c]}" if c in RENAMED else c for c in (f.name for f in SALES_DAILY.fields))
 
 LOAD_SALES_INCREMENT_SQL = f"SELECT DISTINCT {_COLS} FROM sales_daily"
