@@ -169,6 +169,8 @@ def late_row_audit(sales: DataFrame, late_days: int = 8, base_year: int = 2018)
     """Per month block: late rows, rows landing after the block closed, and delay spread."""
     from tillcast.functions.columns import block_start, delay_days
 
+    # Delays are whole days within the life of the feed, so the exact
+    # percentile's buffer (one entry per distinct delay) stays small.
     delay = delay_days("date", "loaded_at")
     close = block_start(F.col("date_block_num") + 2, base_year)
     return (

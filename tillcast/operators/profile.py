@@ -2,8 +2,9 @@
 
 Each profile is one or two passes of built-in aggregates. Measures are turned
 long with ``unpivot`` so one grouped aggregate covers every column; quantiles
-are exact (``percentile``, whose buffer holds one count per distinct value)
-or approximate (``percentile_approx``) for very large loads.
+are exact (:mod:`tillcast.operators.quantiles`, distributed over the distinct
+values) or approximate (``percentile_approx``) for a quick look at a very
+large load.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
+from tillcast.operators.quantiles import exact_quantiles
+
 NUMERIC_TYPES = ("int", "bigint", "double", "float", "smallint", "tinyint")
 
 # The five sales measures charted in the original analysis.
@@ -48,18 +51,19 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: b
     """Count, mean, sample deviation, min, quartiles and max per numeric column."""
     cols = list(columns) if columns is not None else numeric_columns(df)
     long = long_measures(df, cols, name="column_name")
-    if approximate:
-        q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    else:
-        q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = long.groupBy("column_name").agg(
+    aggs = [
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
-    )
+    ]
+    if approximate:
+        stats = long.groupBy("column_name").agg(
+            *aggs, F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
+    else:
+        quantiles = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q")
+        stats = long.groupBy("column_name").agg(*aggs).join(quantiles, "column_name")
     return stats.select(
         "column_name", "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
@@ -137,10 +141,9 @@ def quartile_fences(values: DataFrame, approximate: bool = False, accuracy: int
                     group: Sequence[str] = ("measure",)) -> DataFrame:
     """q1, q3, iqr and the 1.5 IQR fences of ``value`` per group."""
     if approximate:
-        q = F.percentile_approx("value", [0.25, 0.75], accuracy)
+        qs = values.groupBy(*group).agg(F.percentile_approx("value", [0.25, 0.75], accuracy).alias("_q"))
     else:
-        q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)))
-    qs = values.groupBy(*group).agg(q.alias("_q"))
+        qs = exact_quantiles(values, list(group), [0.25, 0.75]).withColumnRenamed("quantiles", "_q")
     return qs.select(
         *group,
         F.col("_q")[0].cast("double").alias("q1"),
@@ -313,8 +316,9 @@ def density_curve(values: DataFrame, points: int = 200, group: str = "measure")
 
 def box_summary(values: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``value`` per group (two passes)."""
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    quantiles = exact_quantiles(values, list(group_cols), [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q")
+    counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+    stats = counts.join(quantiles, list(group_cols)).select(
         *group_cols, "n",
         F.col("_q")[0].cast("double").alias("q1"),
         F.col("_q")[1].cast("double").alias("median"),
