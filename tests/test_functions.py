@@ -102,3 +102,17 @@ def test_split_by_period(spark):
     df = spark.createDataFrame([(b,) for b in (0, 23, 24, 25, 26)], "date_block_num int")
     got = [r[0] for r in df.select(splits.split_by_period()).collect()]
     assert got == ["train", "train", "validation", "test", None]
+
+
+def test_distributed_quantiles_match_percentile(spark):
+    from tillcast.operators.quantiles import distributed_quantiles, exact_quantiles
+
+    rows = [("a", float(v)) for v in [5, 1, 3, 3, 9, 2, 7]] + [("b", 4.0), ("c", None), ("d", 1.0), ("d", 2.0)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    a = {r.g: r.quantiles for r in distributed_quantiles(df, ["g"], probs, partitions=3).collect()}
+    b = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], probs).collect()}
+    assert a.keys() == b.keys() == {"a", "b", "d"}
+    for k in a:
+        assert all(abs(x - y) < 1e-12 for x, y in zip(a[k], b[k])), (k, a[k], b[k])
+    assert a["a"] == [1.0, 2.5, 3.0, 6.0, 9.0]

@@ -62,8 +62,8 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: b
         stats = long.groupBy("column_name").agg(
             *aggs, F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     else:
-        quantiles = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q")
-        stats = long.groupBy("column_name").agg(*aggs).join(quantiles, "column_name")
+        stats = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75], extra=aggs).withColumnRenamed(
+            "quantiles", "_q")
     return stats.select(
         "column_name", "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
@@ -138,12 +138,13 @@ def distinct_values(df: DataFrame, column: str, source: str) -> DataFrame:
 
 
 def quartile_fences(values: DataFrame, approximate: bool = False, accuracy: int = 10000,
-                    group: Sequence[str] = ("measure",)) -> DataFrame:
+                    group: Sequence[str] = ("measure",), buffered: bool | None = None) -> DataFrame:
     """q1, q3, iqr and the 1.5 IQR fences of ``value`` per group."""
     if approximate:
         qs = values.groupBy(*group).agg(F.percentile_approx("value", [0.25, 0.75], accuracy).alias("_q"))
     else:
-        qs = exact_quantiles(values, list(group), [0.25, 0.75]).withColumnRenamed("quantiles", "_q")
+        qs = exact_quantiles(values, list(group), [0.25, 0.75], buffered=buffered).withColumnRenamed(
+            "quantiles", "_q")
     return qs.select(
         *group,
         F.col("_q")[0].cast("double").alias("q1"),
@@ -176,14 +177,14 @@ def iqr_fences(df: DataFrame, measures: Sequence[str], approximate: bool = False
     )
 
 
-def fence_filter(df: DataFrame, column: str, approximate: bool = False) -> DataFrame:
+def fence_filter(df: DataFrame, column: str, approximate: bool = False, buffered: bool | None = None) -> DataFrame:
     """Keep rows whose ``column`` lies within its inclusive 1.5 IQR fences; nulls are dropped.
 
     The one-row fence table is joined as a broadcast, so this is one
     aggregate pass plus a narrow filter.
     """
     values = df.select(F.lit(column).alias("measure"), F.col(column).cast("double").alias("value"))
-    fences = quartile_fences(values.where(F.col("value").isNotNull()), approximate)
+    fences = quartile_fences(values.where(F.col("value").isNotNull()), approximate, buffered=buffered)
     bounds = fences.select(F.col("lower").alias("_lo"), F.col("upper").alias("_hi"))
     return (
         df.join(F.broadcast(bounds), how="cross")
@@ -316,9 +317,8 @@ def density_curve(values: DataFrame, points: int = 200, group: str = "measure")
 
 def box_summary(values: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``value`` per group (two passes)."""
-    quantiles = exact_quantiles(values, list(group_cols), [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q")
-    counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    stats = counts.join(quantiles, list(group_cols)).select(
+    stats = exact_quantiles(values, list(group_cols), [0.25, 0.5, 0.75],
+                            extra=[F.count(F.lit(1)).alias("n")]).withColumnRenamed("quantiles", "_q").select(
         *group_cols, "n",
         F.col("_q")[0].cast("double").alias("q1"),
         F.col("_q")[1].cast("double").alias("median"),

@@ -23,13 +23,53 @@ from tillcast.operators.ordering import _partitions
 from tillcast.session import cut_lineage
 
 
+# Largest number of distinct values per group that one ``percentile`` buffer may hold.
+MAX_BUFFERED_DISTINCT = 1_000_000
+
+
+def fits_one_buffer(values: DataFrame, group: Sequence[str], columns: Sequence[str],
+                    max_buffered: int = MAX_BUFFERED_DISTINCT) -> bool:
+    """Whether every group holds at most ``max_buffered`` distinct values in each column.
+
+    One sketch pass (partially aggregated HyperLogLog), with a margin for its
+    relative error.
+    """
+    aggs = [F.approx_count_distinct(c, 0.05).alias(f"_d{i}") for i, c in enumerate(columns)]
+    per_group = values.groupBy(*group).agg(*aggs)
+    widest = per_group.agg(F.greatest(*[F.max(f"_d{i}") for i in range(len(columns))], F.lit(0))).first()[0]
+    return widest is None or widest * 1.2 <= max_buffered
+
+
 def exact_quantiles(values: DataFrame, group: Sequence[str], probabilities: Sequence[float],
-                    value: str = "value", partitions: int | None = None) -> DataFrame:
+                    value: str = "value", partitions: int | None = None,
+                    buffered: bool | None = None, extra: Sequence = ()) -> DataFrame:
     """One row per group with an array ``quantiles`` aligned with ``probabilities``.
 
-    Null values are ignored; a group without values has no row.
+    Null values are ignored; a group without values has no row. Unless the
+    caller already knows (``buffered``), a sketch pass measures the widest
+    group: when every group holds at most ``MAX_BUFFERED_DISTINCT`` distinct
+    values the built-in ``percentile`` keeps one bounded buffer per group;
+    otherwise the quantiles are computed over the distinct values in
+    parallel. ``extra`` aggregates over the same non-null values are added to
+    the result (in the same pass when buffered).
     """
     keys = list(group)
+    present = values.where(F.col(value).isNotNull())
+    if buffered is None:
+        buffered = fits_one_buffer(present, keys, [value])
+    if buffered:
+        probs = F.array(*[F.lit(float(p)) for p in probabilities])
+        return present.groupBy(*keys).agg(F.percentile(F.col(value), probs).alias("quantiles"), *extra)
+    out = distributed_quantiles(present, keys, probabilities, value, partitions)
+    if extra:
+        out = out.join(present.groupBy(*keys).agg(*extra), keys)
+    return out
+
+
+def distributed_quantiles(values: DataFrame, group: Sequence[str], probabilities: Sequence[float],
+                          value: str = "value", partitions: int | None = None) -> DataFrame:
+    """Exact quantiles computed over the distinct values of each group, for groups of any width."""
+    keys = list(group)
     counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
     n_parts = _partitions(values, partitions)

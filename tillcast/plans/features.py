@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import calendar_parts, log_price
 from tillcast.operators.ordering import dense_index, forward_fill, row_lags, trailing_mean
 from tillcast.operators.profile import fence_filter
+from tillcast.operators.quantiles import fits_one_buffer
 from tillcast.plans import prepare as prep
 from tillcast.session import cut_lineage
 from tillcast.sources.schemas import FEATURES
@@ -55,10 +56,15 @@ def history_features(cleared: DataFrame) -> DataFrame:
 
 
 def apply_fences(df: DataFrame, columns=FENCED, approximate: bool = False) -> DataFrame:
-    """Fence each column in turn, each on the rows the previous fences kept."""
+    """Fence each column in turn, each on the rows the previous fences kept.
+
+    The quantile buffers are sized once on the input: the survivors of each
+    fence are a subset of it, so they hold no more distinct values.
+    """
+    buffered = None if approximate else fits_one_buffer(df, [], list(columns))
     out = df
     for c in columns:
-        out = fence_filter(out, c, approximate)
+        out = fence_filter(out, c, approximate, buffered=buffered)
     return out
 
 
