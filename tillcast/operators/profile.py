@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from tillcast.operators.quantiles import exact_quantiles
+from tillcast.operators.quantiles import exact_quantiles, fits_one_buffer
 
 NUMERIC_TYPES = ("int", "bigint", "double", "float", "smallint", "tinyint")
 
@@ -62,8 +62,10 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: b
         stats = long.groupBy("column_name").agg(
             *aggs, F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     else:
-        stats = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75], extra=aggs).withColumnRenamed(
-            "quantiles", "_q")
+        # Sized on the wide table in one pass: a column's distinct values bound its group's.
+        buffered = fits_one_buffer(df, [], cols)
+        stats = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75], buffered=buffered,
+                                extra=aggs).withColumnRenamed("quantiles", "_q")
     return stats.select(
         "column_name", "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
@@ -163,7 +165,8 @@ def iqr_fences(df: DataFrame, measures: Sequence[str], approximate: bool = False
     Two passes: one for the quartiles, one counting rows inside the fences
     (the fence table has one row per measure and is broadcast).
     """
-    fences = quartile_fences(long_measures(df, measures), approximate)
+    buffered = None if approximate else fits_one_buffer(df, [], list(measures))
+    fences = quartile_fences(long_measures(df, measures), approximate, buffered=buffered)
     kept_cols = [F.col(m).cast("double").alias(m) for m in measures]
     wide = df.select(*kept_cols)
     per_measure = wide.unpivot([], list(measures), "measure", "value")
@@ -315,9 +318,9 @@ def density_curve(values: DataFrame, points: int = 200, group: str = "measure")
     )
 
 
-def box_summary(values: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def box_summary(values: DataFrame, group_cols: Sequence[str], buffered: bool | None = None) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``value`` per group (two passes)."""
-    stats = exact_quantiles(values, list(group_cols), [0.25, 0.5, 0.75],
+    stats = exact_quantiles(values, list(group_cols), [0.25, 0.5, 0.75], buffered=buffered,
                             extra=[F.count(F.lit(1)).alias("n")]).withColumnRenamed("quantiles", "_q").select(
         *group_cols, "n",
         F.col("_q")[0].cast("double").alias("q1"),
