@@ -16,7 +16,6 @@ from tillcast.functions.columns import block_month, block_year
 from tillcast.operators import aggregates as agg
 from tillcast.operators import splits
 from tillcast.operators.ordering import dense_index
-from tillcast.operators.profile import _bin_edges, bin_index
 from tillcast.operators.windows import month_grid, period_lags as add_period_lags
 from tillcast.plans import features as feat
 from tillcast.plans import prepare as prep

@@ -421,15 +421,22 @@ def forecast_march(spark: SparkSession, root: str, budget: RoundBudget | None =
     return forecast_month(spark, root, budget, settings)
 
 
-def forecast_holdout_check(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> dict:
-    """The monthly model trained before block 25 against last month's value, on block 25."""
+def forecast_holdout_check(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
+                           settings: ModelSettings = TUNED, tolerance: float = 1.05) -> DataFrame:
+    """The monthly forecast model trained before block 25, scored on block 25 against last month's value.
+
+    ``acceptable`` is true when its RMSE is at most ``tolerance`` times that
+    of predicting each pair's block-24 units.
+    """
     sales = read_sales(spark, root)
     grid = cut_lineage(monthly_training(sales))
     train, test = grid.where(F.col("date_block_num") < 25), grid.where(F.col("date_block_num") == 25)
-    model = tr.fit(train, MONTHLY_FEATURES, "units", effective(TUNED, budget))
+    model = tr.fit(train, MONTHLY_FEATURES, "units", effective(settings, budget))
     m = tr.metrics(model.score(test), "units")
     naive = tr.metrics(test.withColumn("prediction", F.col("lag_1")), "units")
-    return {"rmse": m["rmse"], "naive_rmse": naive["rmse"], "n": m["n"]}
+    return _frame(spark, [{"n_test": m["n"], "rmse": m["rmse"], "mae": m["mae"], "naive_rmse": naive["rmse"],
+                           "acceptable": m["rmse"] <= tolerance * naive["rmse"]}],
+                  "n_test bigint, rmse double, mae double, naive_rmse double, acceptable boolean")
 
 
 # The literal constants the original forecast filled request rows with.
