@@ -34,29 +34,14 @@ def asc_nulls_first(cols: Sequence) -> list[Column]:
     return [_col(c).asc_nulls_first() for c in cols]
 
 
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-
-
 def _partitions(df: DataFrame, partitions: int | None) -> int:
-    """Range partitions for an ordering: the shuffle setting, or more when the input is large.
-
-    The count is fixed by the caller's order, so adaptive execution cannot
-    coalesce or split these partitions later; it is therefore sized from the
-    optimizer's size estimate of the input, about 128 MB per partition.
-    """
     if partitions:
         return partitions
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     try:
-        base = max(int(conf), 1)
+        return max(int(conf), 1)
     except ValueError:
-        base = 200
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        # The estimate is only a sizing hint; without it the shuffle setting stands.
-        return base
-    return max(base, min(-(-size // TARGET_PARTITION_BYTES), 1_000_000))
+        return 200
 
 
 def dense_index(df: DataFrame, order: Sequence, name: str = "seq",
