@@ -35,6 +35,12 @@ def asc_nulls_first(cols: Sequence) -> list[Column]:
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Range partitions of an ordering: ``spark.sql.shuffle.partitions`` unless given.
+
+    Adaptive execution does not coalesce or split a fixed-count range shuffle,
+    so on a large cluster the setting (or ``partitions``) should give
+    partitions of a few hundred megabytes.
+    """
     if partitions:
         return partitions
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
