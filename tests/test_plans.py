@@ -35,3 +35,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_small):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(promo), EqualTo(promo,1)]" in plan
     assert "ReadSchema: struct<date:date,item_cnt_day:double,promo:int>" in plan
+
+
+def test_category_dictionary_does_not_repeat_the_sales_joins(spark, sf_small):
+    plan = _plan(prepare.prepare_sales(spark, sf_small))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "sales_daily" in line]
+    full = [s for s in scans if "loaded_at" in s]
+    # One full read for the joined rows; the dictionary reads only the item ids.
+    assert len(full) == 1, scans
