@@ -80,3 +80,22 @@ def test_patience_rule():
     assert patience_stop(vals, 50) == (4, 54)
     assert patience_stop([3.0, 2.0, 1.0], 50) == (3, 3)
     assert patience_stop([1.0, 1.0, 1.0], 1) == (1, 2)
+
+
+@pytest.mark.parametrize("job", ["forecast_march", "forecast_constant_features"])
+def test_forecasts_cover_every_request_once_and_clip(spark, odd, job):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tillcast.ml.settings import RoundBudget
+    from tillcast.plans import modeling
+
+    out = getattr(modeling, job)(spark, odd, budget=RoundBudget(3)).collect()
+    requests = pq.read_table(os.path.join(odd, "forecast_requests.parquet")).to_pandas()
+    assert sorted(r.ID for r in out) == sorted(requests["ID"].tolist())
+    assert all(0.0 <= r.item_cnt_month <= 20.0 for r in out)
+    by_id = {r.ID: r.item_cnt_month for r in out}
+    for _, group in requests.groupby(["shop_id", "item_id"]):
+        values = {by_id[i] for i in group["ID"]}
+        assert len(values) == 1
