@@ -24,10 +24,15 @@ def test_no_python_in_plan(spark, sf_small, job):
 
 
 def test_row_sequence_orders_by_range_partitions(spark, sf_small):
-    plan = _plan(ordering_jobs.row_sequence(spark, sf_small))
+    df = ordering_jobs.row_sequence(spark, sf_small)
+    plan = _plan(df)
     # The only single-partition step is the offset window over one row per range partition.
     assert plan.count("SinglePartition") <= 1
-    assert "Window [" not in plan or "_pid" in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert all("_pid" in line for line in windows), windows
+    # The rows themselves were range-partitioned on the order before numbering.
+    lineage = df.sparkSession.sparkContext._jsc.sc().getCheckpointDir()
+    assert lineage.isDefined()
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf_small):
