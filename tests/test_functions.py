@@ -116,3 +116,14 @@ def test_distributed_quantiles_match_percentile(spark):
     for k in a:
         assert all(abs(x - y) < 1e-12 for x, y in zip(a[k], b[k])), (k, a[k], b[k])
     assert a["a"] == [1.0, 2.5, 3.0, 6.0, 9.0]
+
+
+def test_semicolon_cp1251_text_keeps_cyrillic(spark, tmp_path):
+    from tillcast.sources.tables import read_csv
+
+    # A made-up catalog export: semicolons, cp1251 bytes, a quoted field holding the delimiter.
+    path = tmp_path / "items.csv"
+    path.write_bytes('item_id;item_category\n1;Уход\n2;"Ёж; щётка"\n'.encode("cp1251"))
+    rows = read_csv(spark, str(path), "item_id long, item_category string", sep=";",
+                    encoding="windows-1251").collect()
+    assert [(r.item_id, r.item_category) for r in rows] == [(1, "Уход"), (2, "Ёж; щётка")]

@@ -56,15 +56,33 @@ def conform_stock(stock: DataFrame) -> DataFrame:
     )
 
 
+CP1251_NAMES = ("cp1251", "windows-1251")
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, sep: str = ",",
              encoding: str = "UTF-8") -> DataFrame:
-    """Read headed delimited text. With no schema, types are inferred (slow path)."""
-    reader = spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
+    """Read headed delimited text. With no schema, types are inferred (slow path).
+
+    cp1251 text (which the CSV reader's charset list lacks) is read as
+    ISO-8859-1 - cp1251 keeps ASCII, so delimiters and quotes parse the same -
+    and its text columns are then translated to the cp1251 characters.
+    """
+    cp1251 = encoding.lower() in CP1251_NAMES
+    reader = (spark.read.option("header", True).option("sep", sep)
+              .option("encoding", "ISO-8859-1" if cp1251 else encoding))
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    if not cp1251:
+        return df
+    from pyspark.sql.types import StringType
+
+    from tillcast.sources.catalog_feed import latin1_to_cp1251
+
+    return df.withColumns({f.name: latin1_to_cp1251(F.col(f"`{f.name}`"))
+                           for f in df.schema.fields if isinstance(f.dataType, StringType)})
 
 
 def plain_decimal(col) -> "F.Column":
