@@ -127,3 +127,17 @@ def test_semicolon_cp1251_text_keeps_cyrillic(spark, tmp_path):
     rows = read_csv(spark, str(path), "item_id long, item_category string", sep=";",
                     encoding="windows-1251").collect()
     assert [(r.item_id, r.item_category) for r in rows] == [(1, "Уход"), (2, "Ёж; щётка")]
+
+
+def test_stage_round_trip_ignores_session_time_zone(spark, sf_small):
+    from tillcast.plans import prepare
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        back = prepare.stage_csv_roundtrip(spark, sf_small)
+        original = prepare.prepare_sales(spark, sf_small)
+        assert back.count() == original.count()
+        assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
