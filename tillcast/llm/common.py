@@ -10,6 +10,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tillcast.session import checkpoint_dir
 
 
+#: A table of at most so many rows is sent to all executors; a larger one is joined by a shuffle.
+BROADCAST_ROWS = 500_000
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint if its rows, a few numbers each, are counted to be few enough."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def fold(key: Column, parts: int) -> Column:
     """CRC-32 of the key's text modulo ``parts``; a missing key counts as empty text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts

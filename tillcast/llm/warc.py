@@ -50,7 +50,7 @@ def one_line(text: str | None) -> str:
 
 def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", body_column: str = "html",
                   date: str = "2020-01-01T00:00:00Z", least_revisit_bytes: int = 0, shard_bytes: int = 32 << 20,
-                  file_bytes: int = 8 << 20, level: int = 6) -> None:
+                  file_bytes: int = 8 << 20, level: int = 3) -> None:
     """Write one record per row into gzipped WARC files in ``folder``, ordered by identifier.
 
     Identifiers are whole numbers. They are cut into equal ranges of about ``shard_bytes`` of
