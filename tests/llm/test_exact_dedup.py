@@ -28,4 +28,4 @@ def test_empty_table(spark):
 
 def test_documents_match_sql(spark, sf_small):
     got = spark_frame(exact_dedup.document_copies(spark, sf_small))
-    assert_same(got, duck_frame(exact_dedup.DOCUMENT_COPIES_SQL.replace("documents", f"'{sf_small}/documents.parquet'"), sf_small))
+    assert_same(got, duck_frame(exact_dedup.DOCUMENT_COPIES_SQL, sf_small))

@@ -33,5 +33,4 @@ def test_odd_urls(spark):
 
 
 def test_pages_match_sql(spark, odd):
-    sql = url_rules.PAGE_VERDICTS_SQL.replace("FROM pages", f"FROM '{odd}/pages.parquet'")
-    assert_same(spark_frame(url_rules.page_verdicts(spark, odd)), duck_frame(sql, odd))
+    assert_same(spark_frame(url_rules.page_verdicts(spark, odd)), duck_frame(url_rules.PAGE_VERDICTS_SQL, odd))
