@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from tillcast.llm.common import utf8
+from tillcast.llm.common import stored, utf8
 from tillcast.session import checkpoint_dir
 
 #: Windows of a cell in each pass; the last pass looks at single windows.
@@ -130,10 +130,10 @@ def without_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id
     spans = None
     cells = texts.select("row", "text").mapInArrow(first_cells, CELLS)
     for grid, finer in zip(GRIDS, (*GRIDS[1:], 0)):
-        cells = cells.checkpoint()
-        hulls = (
+        cells = stored(cells)
+        hulls = stored(
             cells.groupBy("core", "hull")
-            .agg(F.count("*").alias("n"), F.min(F.struct("row", "at", "low", "high", "witness")).alias("one")).checkpoint()
+            .agg(F.count("*").alias("n"), F.min(F.struct("row", "at", "low", "high", "witness")).alias("one"))
         )
         repeated = cells.where("not witness").join(hulls.where("n > 1").select("core", "hull"), ["core", "hull"], "left_semi").select(
             "row", (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + length).alias("end"))
