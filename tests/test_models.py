@@ -88,10 +88,9 @@ def test_forecasts_cover_every_request_once_and_clip(spark, odd, job):
 
     import pyarrow.parquet as pq
 
-    from tillcast.ml.settings import RoundBudget
     from tillcast.plans import modeling
 
-    out = getattr(modeling, job)(spark, odd, budget=RoundBudget(3)).collect()
+    out = getattr(modeling, job)(spark, odd, settings=TUNED.replace(rounds=3, max_depth=4)).collect()
     requests = pq.read_table(os.path.join(odd, "forecast_requests.parquet")).to_pandas()
     assert sorted(r.ID for r in out) == sorted(requests["ID"].tolist())
     assert all(0.0 <= r.item_cnt_month <= 20.0 for r in out)
@@ -99,3 +98,14 @@ def test_forecasts_cover_every_request_once_and_clip(spark, odd, job):
     for _, group in requests.groupby(["shop_id", "item_id"]):
         values = {by_id[i] for i in group["ID"]}
         assert len(values) == 1
+
+
+def test_queries_fit_all_rounds_of_their_settings(spark, sf_small):
+    from tillcast.plans import modeling
+
+    fitted = modeling.fit_regressor(spark, sf_small).first()
+    assert fitted.trees == DEFAULT.rounds and fitted.train_rmse < fitted.mean_rmse
+    curve = modeling.learning_curve(spark, sf_small, rounds=5).collect()
+    assert [r.round for r in curve] == [1, 2, 3, 4, 5]
+    folds = modeling.cross_validate(spark, sf_small).collect()
+    assert [r.fold for r in folds] == [1, 2, 3, None] and folds[0].train_rows < folds[1].train_rows

@@ -76,3 +76,14 @@ def test_column_profile_and_types(spark, data_root, scale):
 def test_sales_quality_report_has_every_rule(spark, sf_small):
     rules = {r.rule for r in quality.sales_quality_report(spark, sf_small).collect()}
     assert len(rules) == 8
+
+
+def test_columns_without_values_have_rows(spark):
+    from tillcast.operators import profile
+
+    df = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
+    for approximate in (False, True):
+        rows = {r.column_name: r for r in profile.describe(df, approximate=approximate).collect()}
+        assert (rows["b"]["count"], rows["b"]["mean"], rows["a"]["count"]) == (0, None, 2)
+        fences = {r.measure: r for r in profile.iqr_fences(df, ["a", "b"], approximate=approximate).collect()}
+        assert (fences["b"].lower, fences["b"].kept, fences["b"].dropped, fences["a"].kept) == (None, 0, 2, 2)

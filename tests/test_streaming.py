@@ -88,3 +88,30 @@ def test_shop_month_totals_upsert_restart(spark, sf_small):
     for k, r in exp.iterrows():
         u, n = got[k]
         assert n == r["sales"] and abs(u - r["units"]) < 1e-6
+
+
+def test_unsorted_part_files_late_repeats_and_a_repeated_batch(spark, sf_small, tmp_path):
+    """A table of part files in no order, one file at a time, with every line delivered again at the end."""
+    table = spark.read.parquet(f"{sf_small}/sales_daily.parquet")
+    source = f"{tmp_path}/in/sales_daily.parquet"
+    table.repartition(4).write.parquet(source)
+    table.coalesce(1).write.mode("append").parquet(source)
+    expected = table.distinct().count()
+    ss.load_increment(spark, source, f"{tmp_path}/t", f"{tmp_path}/c", "*.parquet", 1).awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/t").count() == expected
+    some = table.limit(50)
+    for _ in range(2):  # as if the first attempt had failed after its write
+        ss.add_distinct(some.withColumn("shop_id", F.lit(-1).cast("long")), 99, f"{tmp_path}/t")
+    assert spark.read.parquet(f"{tmp_path}/t").count() == expected + some.drop("shop_id").distinct().count()
+    assert ss.load_sales_increment(spark, f"{tmp_path}/in").count() == expected
+
+
+def test_lost_totals_are_restored(spark, sf_small, tmp_path):
+    table = spark.read.parquet(f"{sf_small}/sales_daily.parquet")
+    table.where("date_block_num < 20").write.parquet(f"{tmp_path}/in")
+    ss.shop_month_totals(spark, f"{tmp_path}/in", f"{tmp_path}/t", f"{tmp_path}/c", "*.parquet").awaitTermination()
+    table.where("date_block_num >= 20").write.mode("append").parquet(f"{tmp_path}/in")
+    ss.shop_month_totals(spark, f"{tmp_path}/in", f"{tmp_path}/new", f"{tmp_path}/c", "*.parquet").awaitTermination()
+    got = spark.read.parquet(f"{tmp_path}/new")
+    assert got.agg(F.sum("sales")).first()[0] == table.distinct().count()
+    assert got.count() == table.select("shop_id", "date_block_num").distinct().count()

@@ -66,6 +66,9 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: b
         buffered = fits_one_buffer(df, [], cols)
         stats = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75], buffered=buffered,
                                 extra=aggs).withColumnRenamed("quantiles", "_q")
+    # A column without any value has a row too.
+    named = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    stats = named.join(stats, "column_name", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
     return stats.select(
         "column_name", "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
@@ -167,6 +170,8 @@ def iqr_fences(df: DataFrame, measures: Sequence[str], approximate: bool = False
     """
     buffered = None if approximate else fits_one_buffer(df, [], list(measures))
     fences = quartile_fences(long_measures(df, measures), approximate, buffered=buffered)
+    # A measure without any value has no fences, and all of its rows are outside.
+    fences = df.sparkSession.createDataFrame([(m,) for m in measures], "measure string").join(fences, "measure", "left")
     kept_cols = [F.col(m).cast("double").alias(m) for m in measures]
     wide = df.select(*kept_cols)
     per_measure = wide.unpivot([], list(measures), "measure", "value")

@@ -5,10 +5,6 @@ materialised once (checkpoint) so that fold and trial loops do not recompute
 it. Only metrics, trees and settings come back to the driver; result tables
 are small summaries built from them.
 
-Boosting rounds are bounded by a :class:`~tillcast.ml.settings.RoundBudget`
-(default: the first 20 rounds of each model, identical to the first 20 trees
-of the full fit); pass ``budget=None`` to run settings exactly as given.
-
 Run as a job::
 
     python -m tillcast.plans.modeling <job> --input <tables folder> --output <folder>
@@ -28,7 +24,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import clip, epoch_nanos
 from tillcast.ml import training as tr
 from tillcast.ml.settings import (
-    DEFAULT, DEFAULT_BUDGET, PRESETS, TUNED, ModelSettings, RoundBudget, draw_settings, effective,
+    DEFAULT, PRESETS, TUNED, ModelSettings, draw_settings,
 )
 from tillcast.operators import aggregates as agg
 from tillcast.operators import splits
@@ -66,12 +62,11 @@ def _frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fit and score
 
-def fit_regressor(spark: SparkSession, root: str, tuned: bool = False,
-                  budget: RoundBudget | None = DEFAULT_BUDGET, model_path: str | None = None) -> DataFrame:
+def fit_regressor(spark: SparkSession, root: str, tuned: bool = False, model_path: str | None = None) -> DataFrame:
     """Fit boosted trees on blocks before 25 to predict daily units from the other 20 columns."""
     f = feature_table(spark, root)
     train = f.where(F.col("date_block_num") < 25)
-    settings = effective(TUNED if tuned else DEFAULT, budget)
+    settings = TUNED if tuned else DEFAULT
     model = tr.fit(train, FEATURES, LABEL, settings)
     if model_path:
         model.pipeline.write().overwrite().save(model_path)
@@ -82,30 +77,30 @@ def fit_regressor(spark: SparkSession, root: str, tuned: bool = False,
     }], "n_train bigint, n_features int, trees int, train_rmse double, mean_rmse double")
 
 
-def _default_model(f: DataFrame, budget) -> tuple[tr.FittedModel, DataFrame]:
+def _default_model(f: DataFrame) -> tuple[tr.FittedModel, DataFrame]:
     train = f.where(F.col("date_block_num") < 25)
-    return tr.fit(train, FEATURES, LABEL, effective(DEFAULT, budget)), train
+    return tr.fit(train, FEATURES, LABEL, DEFAULT), train
 
 
-def score_rows(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def score_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every block-25 feature row with the prediction of a model fitted on earlier blocks."""
     f = feature_table(spark, root)
-    model, _ = _default_model(f, budget)
+    model, _ = _default_model(f)
     return model.score(f.where(F.col("date_block_num") == 25)).select(*feat.FEATURE_COLUMNS, "prediction")
 
 
-def gain_importance(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def gain_importance(spark: SparkSession, root: str) -> DataFrame:
     """Features ranked by their share of total split gain in the default model."""
-    model, _ = _default_model(feature_table(spark, root), budget)
+    model, _ = _default_model(feature_table(spark, root))
     shares = tr.gain_shares(model)
     order = sorted(shares, key=lambda k: (-shares[k], k))
     return _frame(spark, [{"feature": k, "importance": shares[k], "rank": i + 1} for i, k in enumerate(order)],
                   "feature string, importance double, rank int")
 
 
-def split_importance(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def split_importance(spark: SparkSession, root: str) -> DataFrame:
     """Features ranked by how many tree splits use them in the default model."""
-    model, _ = _default_model(feature_table(spark, root), budget)
+    model, _ = _default_model(feature_table(spark, root))
     counts = tr.split_counts(model)
     if sum(counts.values()) != tr.internal_nodes(model):
         raise RuntimeError("split counts do not add up to the model's internal nodes")
@@ -136,25 +131,24 @@ def fold_scores(df: DataFrame, n: int, k: int, settings: ModelSettings, features
     return out
 
 
-def cross_validate(spark: SparkSession, root: str, k: int = 3,
-                   budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def cross_validate(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Default model refitted on k expanding folds of blocks before 25, with the fold means."""
     f = feature_table(spark, root).where(F.col("date_block_num") < 25)
     s, n = sequenced(f)
-    rows = fold_scores(s, n, k, effective(DEFAULT, budget))
+    rows = fold_scores(s, n, k, DEFAULT)
     mean = {"fold": None, "train_rows": None, "val_rows": None,
             **{c: float(np.mean([r[c] for r in rows])) for c in ("train_rmse", "val_rmse", "val_mae")}}
     return _frame(spark, [{c: r[c] for c in mean} for r in rows] + [mean],
                   "fold int, train_rows bigint, val_rows bigint, train_rmse double, val_rmse double, val_mae double")
 
 
-def _compare(f: DataFrame, budget) -> tuple[list[dict], DataFrame, DataFrame, str]:
+def _compare(f: DataFrame) -> tuple[list[dict], DataFrame, DataFrame, str]:
     test_block = f.agg(F.max("date_block_num")).first()[0]
     rest, test = f.where(F.col("date_block_num") < test_block), f.where(F.col("date_block_num") == test_block)
     s, n = sequenced(rest)
     rows = []
     for pos, (name, preset) in enumerate(PRESETS.items()):
-        scores = fold_scores(s, n, 3, effective(preset, budget))
+        scores = fold_scores(s, n, 3, preset)
         rows.append({"model": name, "pos": pos,
                      "mean_rmse": float(np.mean([r["val_rmse"] for r in scores])),
                      "mean_mae": float(np.mean([r["val_mae"] for r in scores]))})
@@ -164,11 +158,11 @@ def _compare(f: DataFrame, budget) -> tuple[list[dict], DataFrame, DataFrame, st
     return rows, rest, test, ranked[0]["model"]
 
 
-def compare_models(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Three presets by mean RMSE and MAE over three expanding folds; the winner refitted and tested."""
     f = feature_table(spark, root)
-    rows, rest, test, winner = _compare(f, budget)
-    model = tr.fit(rest, FEATURES, LABEL, effective(PRESETS[winner], budget))
+    rows, rest, test, winner = _compare(f)
+    model = tr.fit(rest, FEATURES, LABEL, PRESETS[winner])
     m = tr.metrics(model.score(test), LABEL)
     out = [{"model": r["model"], "mean_rmse": r["mean_rmse"], "mean_mae": r["mean_mae"], "rank": r["rank"],
             "test_rmse": m["rmse"] if r["rank"] == 1 else None,
@@ -177,11 +171,11 @@ def compare_models(spark: SparkSession, root: str, budget: RoundBudget | None =
                               "test_rmse double, test_mae double")
 
 
-def evaluate_best(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def evaluate_best(spark: SparkSession, root: str) -> DataFrame:
     """Refit the comparison winner, score the last block and bin its residuals (30 bins)."""
     f = feature_table(spark, root)
-    _, rest, test, winner = _compare(f, budget)
-    model = tr.fit(rest, FEATURES, LABEL, effective(PRESETS[winner], budget))
+    _, rest, test, winner = _compare(f)
+    model = tr.fit(rest, FEATURES, LABEL, PRESETS[winner])
     scored = model.score(test).where(F.col(LABEL).isNotNull())
     m = tr.metrics(scored, LABEL)
     resid = scored.select(F.lit("residual").alias("measure"), (F.col(LABEL) - F.col("prediction")).alias("value"))
@@ -192,7 +186,7 @@ def evaluate_best(spark: SparkSession, root: str, budget: RoundBudget | None = D
 
 # ---------------------------------------------------------------- tuning
 
-def tune(f: DataFrame, trials: int, seed: int, budget, workers: int = 4) -> tuple[list[dict], float]:
+def tune(f: DataFrame, trials: int, seed: int, workers: int = 4) -> tuple[list[dict], float]:
     """Seeded random search scored by mean 3-fold validation RMSE; the best refitted on the holdout split."""
     s, n = sequenced(f)
     cut = splits.ordered_cut(n, 0.2)
@@ -201,14 +195,14 @@ def tune(f: DataFrame, trials: int, seed: int, budget, workers: int = 4) -> tupl
     drawn = [draw_settings(rng, seed) for _ in range(trials)]
 
     def score(i: int) -> dict:
-        cv = fold_scores(fit_part, cut, 3, effective(drawn[i], budget))
+        cv = fold_scores(fit_part, cut, 3, drawn[i])
         return {"trial": i, "cv_rmse": float(np.mean([r["val_rmse"] for r in cv]))}
 
     # Trials are independent Spark jobs; a few run side by side to keep the cluster busy.
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         scored = sorted(pool.map(score, range(trials)), key=lambda r: r["trial"])
     best = min(scored, key=lambda r: (r["cv_rmse"], r["trial"]))["trial"]
-    model = tr.fit(fit_part, FEATURES, LABEL, effective(drawn[best], budget))
+    model = tr.fit(fit_part, FEATURES, LABEL, drawn[best])
     holdout_rmse = tr.metrics(model.score(holdout), LABEL)["rmse"]
     rows = []
     for r in scored:
@@ -225,14 +219,9 @@ TRIALS_SCHEMA = ("trial int, max_depth int, learning_rate double, rounds int, mi
                  "subsample double, feature_fraction double, min_split_gain double, max_bins int, "
                  "cv_rmse double, is_best boolean, holdout_rmse double")
 
-# Trials run by the registered search; pass trials=100 for the original search size.
-SEARCH_TRIALS = 6
-
-
-def tune_model(spark: SparkSession, root: str, trials: int = SEARCH_TRIALS, seed: int = 42,
-               budget: RoundBudget | None = RoundBudget(10)) -> DataFrame:
+def tune_model(spark: SparkSession, root: str, trials: int = 100, seed: int = 42) -> DataFrame:
     """Seeded random search over tree settings; one row per trial, the best marked and holdout-scored."""
-    rows, _ = tune(feature_table(spark, root), trials, seed, budget)
+    rows, _ = tune(feature_table(spark, root), trials, seed)
     return _frame(spark, rows, TRIALS_SCHEMA)
 
 
@@ -250,23 +239,22 @@ def backtest(f: DataFrame, settings: ModelSettings, test_block: int = 25) -> dic
             "mae": m["mae"], "naive_rmse": naive["rmse"]}
 
 
-def backtest_last_month(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
+def backtest_last_month(spark: SparkSession, root: str,
                         settings: ModelSettings = TUNED) -> DataFrame:
     """Tuned settings trained before block 25 with train-only shop and brand statistics; scored on 25."""
-    row = backtest(feature_table(spark, root), effective(settings, budget))
+    row = backtest(feature_table(spark, root), settings)
     return _frame(spark, [row], "n_train bigint, n_test bigint, rmse double, mae double, naive_rmse double")
 
 
-def curve(f: DataFrame, rounds: int, budget) -> list[tuple[int, float, float]]:
+def curve(f: DataFrame, rounds: int) -> list[tuple[int, float, float]]:
     train, val = f.where(F.col("date_block_num") < 24), f.where(F.col("date_block_num") == 24)
-    model = tr.fit(train, FEATURES, LABEL, effective(TUNED.replace(rounds=rounds), budget))
+    model = tr.fit(train, FEATURES, LABEL, TUNED.replace(rounds=rounds))
     return tr.learning_curve(model, train, val)
 
 
-def learning_curve(spark: SparkSession, root: str, rounds: int = 1000,
-                   budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def learning_curve(spark: SparkSession, root: str, rounds: int = 1000) -> DataFrame:
     """Training and validation RMSE after each boosting round (train before 24, validate on 24)."""
-    points = curve(feature_table(spark, root), rounds, budget)
+    points = curve(feature_table(spark, root), rounds)
     return _frame(spark, [{"round": r, "train_rmse": a, "val_rmse": b} for r, a, b in points],
                   "round int, train_rmse double, val_rmse double")
 
@@ -282,15 +270,14 @@ def patience_stop(val: list[float], patience: int = 50) -> tuple[int, int]:
     return best, len(val)
 
 
-def early_stopping(spark: SparkSession, root: str, rounds: int = 1000, patience: int = 50,
-                   budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def early_stopping(spark: SparkSession, root: str, rounds: int = 1000, patience: int = 50) -> DataFrame:
     """Best round under a patience rule on the learning curve, and the validation RMSE of a refit."""
     f = feature_table(spark, root)
-    points = curve(f, rounds, budget)
+    points = curve(f, rounds)
     val = [p[2] for p in points]
     best, stopped = patience_stop(val, patience)
     train, valid = f.where(F.col("date_block_num") < 24), f.where(F.col("date_block_num") == 24)
-    settings = effective(TUNED.replace(rounds=rounds), budget).replace(rounds=best)
+    settings = TUNED.replace(rounds=rounds).replace(rounds=best)
     refit = tr.fit(train, FEATURES, LABEL, settings)
     return _frame(spark, [{"rounds_run": len(points), "best_round": best, "stopped_round": stopped,
                            "best_val_rmse": val[best - 1],
@@ -300,13 +287,13 @@ def early_stopping(spark: SparkSession, root: str, rounds: int = 1000, patience:
 
 # ---------------------------------------------------------------- reports
 
-def baseline_model_report(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
+def baseline_model_report(spark: SparkSession, root: str,
                           tolerance: float = 0.05) -> DataFrame:
     """Default model with train-fitted group statistics: validation, test and a 5-fold overfit check."""
     f = feature_table(spark, root)
     train = f.where(F.col("date_block_num") < 24)
     cols = FEATURES + GROUP_STATS
-    settings = effective(DEFAULT, budget)
+    settings = DEFAULT
     model = tr.fit(with_group_stats(train, train), cols, LABEL, settings)
     out = []
     for stage, block in (("validation", 24), ("test", 25)):
@@ -330,11 +317,11 @@ def baseline_model_report(spark: SparkSession, root: str, budget: RoundBudget |
     return _frame(spark, out, "stage string, n_rows bigint, rmse double, mae double, overfit boolean")
 
 
-def feature_uplift(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def feature_uplift(spark: SparkSession, root: str) -> DataFrame:
     """Validation RMSE before and after adding train-fitted shop and brand statistics."""
     f = feature_table(spark, root)
     train, val = f.where(F.col("date_block_num") < 24), f.where(F.col("date_block_num") == 24)
-    settings = effective(DEFAULT, budget)
+    settings = DEFAULT
     out = []
     for name, cols, tx, vx in (
         ("base", FEATURES, train, val),
@@ -363,7 +350,7 @@ def ablation_table(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
-def feature_ablation(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET) -> DataFrame:
+def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
     """Holdout RMSE with and without the stock-out days column on the same ordered 80/20 split."""
     rows = ablation_table(spark, root)
     order = ["date", "loaded_at"] + [c for c in prep.CLEARED_COLUMNS if c not in ("date", "loaded_at")]
@@ -373,7 +360,7 @@ def feature_ablation(spark: SparkSession, root: str, budget: RoundBudget | None
     base = [c for c in prep.CLEARED_COLUMNS if c not in (LABEL, "loaded_at")]
     out = []
     for name, cols in (("with", base), ("without", [c for c in base if c != "zero_stock_days"])):
-        model = tr.fit(train, cols, LABEL, effective(DEFAULT, budget))
+        model = tr.fit(train, cols, LABEL, DEFAULT)
         m = tr.metrics(model.score(test), LABEL)
         out.append({"feature_set": name, "n_train": train.where(F.col(LABEL).isNotNull()).count(),
                     "n_test": m["n"], "rmse": m["rmse"]})
@@ -405,24 +392,23 @@ def request_features(requests: DataFrame, monthly: DataFrame, block: int = 26) -
         "month_of_year", (F.pmod(F.col("date_block_num"), F.lit(12)) + 1).cast("double"))
 
 
-def forecast_month(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
+def forecast_month(spark: SparkSession, root: str,
                    settings: ModelSettings = TUNED) -> DataFrame:
     sales = read_sales(spark, root)
     train = cut_lineage(monthly_training(sales))
-    model = tr.fit(train, MONTHLY_FEATURES, "units", effective(settings, budget))
+    model = tr.fit(train, MONTHLY_FEATURES, "units", settings)
     monthly = agg.units_by(sales, ["shop_id", "item_id", "date_block_num"], with_rows=False)
     req = request_features(read_requests(spark, root), monthly)
     return model.score(req).select("ID", clip("prediction", 0.0, 20.0).alias("item_cnt_month"))
 
 
-def forecast_march(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
+def forecast_march(spark: SparkSession, root: str,
                    settings: ModelSettings = TUNED) -> DataFrame:
     """March 2020 units per request from a monthly model on all history, clipped to [0, 20]."""
-    return forecast_month(spark, root, budget, settings)
+    return forecast_month(spark, root, settings)
 
 
-def forecast_holdout_check(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
-                           settings: ModelSettings = TUNED, tolerance: float = 1.05) -> DataFrame:
+def forecast_holdout_check(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT, tolerance: float = 1.05) -> DataFrame:
     """The monthly forecast model trained before block 25, scored on block 25 against last month's value.
 
     ``acceptable`` is true when its RMSE is at most ``tolerance`` times that
@@ -431,7 +417,7 @@ def forecast_holdout_check(spark: SparkSession, root: str, budget: RoundBudget |
     sales = read_sales(spark, root)
     grid = cut_lineage(monthly_training(sales))
     train, test = grid.where(F.col("date_block_num") < 25), grid.where(F.col("date_block_num") == 25)
-    model = tr.fit(train, MONTHLY_FEATURES, "units", effective(settings, budget))
+    model = tr.fit(train, MONTHLY_FEATURES, "units", settings)
     m = tr.metrics(model.score(test), "units")
     naive = tr.metrics(test.withColumn("prediction", F.col("lag_1")), "units")
     return _frame(spark, [{"n_test": m["n"], "rmse": m["rmse"], "mae": m["mae"], "naive_rmse": naive["rmse"],
@@ -446,11 +432,11 @@ CONSTANT_FEATURES = {"month": 3, "item_price": 1.0, "day": 15, "day_of_week": 3,
                      "lag_2_months": 0.0, "rolling_mean_3_months": 0.0, "log_item_price": 0.0}
 
 
-def forecast_constant_features(spark: SparkSession, root: str, budget: RoundBudget | None = DEFAULT_BUDGET,
+def forecast_constant_features(spark: SparkSession, root: str,
                                settings: ModelSettings = TUNED) -> DataFrame:
     """The daily model on all history scored on request rows completed with fixed constants."""
     f = feature_table(spark, root)
-    model = tr.fit(f, FEATURES, LABEL, effective(settings, budget))
+    model = tr.fit(f, FEATURES, LABEL, settings)
     req = read_requests(spark, root).withColumns({k: F.lit(v) for k, v in CONSTANT_FEATURES.items()})
     return model.score(req).select("ID", clip("prediction", 0.0, 20.0).alias("item_cnt_month"))
 
@@ -470,8 +456,7 @@ def load_settings(path: str | None) -> ModelSettings:
     """Settings kept by a search (``best_settings.json``), or the tuned defaults."""
     if not path:
         return TUNED
-    with open(path) as fh:
-        best = json.load(fh)
+    best = SparkSession.active().read.json(path).first().asDict()
     return TUNED.replace(**{k: best[k] for k in SETTINGS_FIELDS})
 
 
@@ -490,7 +475,7 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
-    parser.add_argument("--trials", type=int, default=SEARCH_TRIALS)
+    parser.add_argument("--trials", type=int, default=100)
     parser.add_argument("--settings", default=None, help="best_settings.json kept by tune_model")
     args = parser.parse_args(argv)
     from tillcast.session import get_session
@@ -502,10 +487,9 @@ def main(argv=None) -> None:
     else:
         result.write.mode("overwrite").parquet(os.path.join(args.output, args.job))
         if args.job == "tune_model":
-            best = result.where("is_best").first().asDict()
-            # Kept for the backtest and forecast jobs (--settings).
-            with open(os.path.join(args.output, "best_settings.json"), "w") as fh:
-                json.dump(best, fh, indent=2)
+            # Kept for the backtest and forecast jobs (--settings). Read back, so that the search doesn't run again.
+            trials = spark.read.parquet(os.path.join(args.output, args.job))
+            trials.where("is_best").coalesce(1).write.mode("overwrite").json(os.path.join(args.output, "best_settings.json"))
     print(json.dumps({"job": args.job, "output": args.output}))
 
 

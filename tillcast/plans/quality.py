@@ -129,7 +129,8 @@ def key_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Item ids present both in stock balances and in sales."""
     sales_items = read_sales(spark, root).select("item_id")
     stock_items = read_stock(spark, root).select(F.col("itemid").alias("item_id"))
-    return sales_items.intersect(stock_items)
+    # Repeats go before the shuffle, or a popular item's sales would all meet in one task.
+    return sales_items.distinct().intersect(stock_items.distinct())
 
 
 KEY_OVERLAP_SQL = """

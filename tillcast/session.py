@@ -6,12 +6,10 @@ settings that are unset, never override a cluster's configuration.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def get_session(app_name: str = "tillcast", master: str | None = None) -> SparkSession:
+def get_session(app_name: str = "tillcast", master: str | None = None, checkpoint_folder: str | None = None) -> SparkSession:
     """Return the active session, or build a local one for scripts and tests."""
     active = SparkSession.getActiveSession()
     if active is not None:
@@ -19,6 +17,8 @@ def get_session(app_name: str = "tillcast", master: str | None = None) -> SparkS
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_folder:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_folder)
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
@@ -28,24 +28,16 @@ def get_session(app_name: str = "tillcast", master: str | None = None) -> SparkS
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder that the session names in ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there. Only when it is unset (a local run
-    or a test) is a fresh temporary folder created and registered.
+    There is no fallback: a folder on one machine would be lost with it.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if not current:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    local = tempfile.mkdtemp(prefix="tillcast-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

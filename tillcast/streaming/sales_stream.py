@@ -5,16 +5,15 @@ selects the files of one table). Each job keeps its progress in a checkpoint
 folder, so a stopped query resumes at the first unprocessed file and its
 sink commits each micro-batch exactly once.
 
-* :func:`load_increment` appends distinct lines to a table partitioned by
-  month block. A repeated delivery is the same row, arrival time included,
-  so duplicates share ``loaded_at``; the deduplication state is keyed on a
-  SHA-256 of the row plus ``loaded_at`` and expires behind a watermark on
-  ``loaded_at`` (the feed arrives in ``loaded_at`` order), which bounds the
-  state without dropping any line for being late relative to its sale date.
+* :func:`load_increment` keeps distinct lines in a table partitioned by month
+  block. Each micro-batch is compared with the blocks it touches, so lines may
+  arrive in any order and however late, and no state outgrows the memory.
 * :func:`daily_totals` keeps running units per sale date; a late line
   updates its own day. State holds one row per calendar date.
-* :func:`shop_month_totals` counts each delivery once and upserts the changed
-  (shop, block) totals into a Parquet table after every micro-batch.
+* :func:`shop_month_totals` counts each delivery once: it loads the lines in
+  the same way and replaces the totals of the touched blocks.
+
+A micro-batch that is repeated after a failure replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ from pyspark.sql import functions as F
 from tillcast.session import checkpoint_dir, cut_lineage
 from tillcast.sources.schemas import SALES_DAILY
 
-DEDUP_DELAY = "7 days"
 RENAMED = {"Month": "month", "Year": "year"}
 
 
@@ -48,31 +46,47 @@ def row_key(columns) -> F.Column:
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 
-def distinct_deliveries(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop exact repeats (every column equal, nulls equal) with watermark-bounded state."""
-    cols = [f.name for f in SALES_DAILY.fields]
-    # Watermarks need a zoned timestamp; the zone only shifts the event time
-    # uniformly, which a delay of days absorbs.
-    return (
-        stream.withColumns({"_row_key": row_key(cols), "_event": F.col("loaded_at").cast("timestamp")})
-        .withWatermark("_event", delay)
-        .dropDuplicates(["_row_key", "_event"])
-        .drop("_row_key", "_event")
-    )
+def _saved(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table in ``folder``, if there is one yet."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+
+
+def _replace_partitions(df: DataFrame, folder: str, *columns: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(folder)
+
+
+def add_distinct(batch: DataFrame, batch_id: int, target: str) -> list[int | None]:
+    """Add the lines of a micro-batch that ``target`` doesn't hold yet; returns the month blocks they may be in.
+
+    Lines lie in ``date_block_num=.../batch=...``, so a repeated batch replaces its own
+    lines and is compared with those of earlier ones only.
+    """
+    columns = [RENAMED.get(f.name, f.name) for f in SALES_DAILY.fields]
+    new = batch.withColumnsRenamed(RENAMED).select(*columns).distinct().withColumn("_key", row_key(columns))
+    blocks = [r[0] for r in new.select("date_block_num").distinct().collect()]
+    held = _saved(batch.sparkSession, target)
+    if held is not None and blocks:
+        touched = F.col("date_block_num").isin([b for b in blocks if b is not None])
+        if None in blocks:
+            touched = touched | F.col("date_block_num").isNull()
+        held = held.where(touched & (F.col("batch") < batch_id)).withColumn("date_block_num", F.col("date_block_num").cast("int"))
+        new = new.join(held.select(row_key(columns).alias("_key")), "_key", "left_anti")
+    _replace_partitions(cut_lineage(new.drop("_key").withColumn("batch", F.lit(batch_id).cast("long"))), target, "date_block_num", "batch")
+    return blocks
 
 
 def load_increment(spark: SparkSession, source: str, target: str, checkpoint: str,
                    pattern: str = "sales_daily*.parquet", max_files_per_trigger: int | None = None):
     """Start the incremental load; returns the running query (trigger: all available data)."""
-    rows = distinct_deliveries(sales_stream(spark, source, pattern, max_files_per_trigger))
     return (
-        rows.withColumnsRenamed(RENAMED)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("date_block_num")
-        .outputMode("append")
+        sales_stream(spark, source, pattern, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: add_distinct(batch, batch_id, target) and None)
         .trigger(availableNow=True)
-        .start(target)
+        .start()
     )
 
 
@@ -106,34 +120,30 @@ def daily_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
     )
 
 
-def _upsert_batch(target: str, keys: list[str]):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            current = spark.read.parquet(target)
-        except AnalysisException:
-            current = None
-        if current is None:
-            merged = batch
-        else:
-            merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        # Cut the lineage before overwriting the table the merge reads from.
-        cut_lineage(merged).write.mode("overwrite").parquet(target)
-    return upsert
-
-
 def shop_month_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
                       pattern: str = "sales_daily*.parquet", max_files_per_trigger: int | None = None):
-    """Start the deduplicated shop-month totals, upserting changed totals after every micro-batch."""
-    rows = distinct_deliveries(sales_stream(spark, source, pattern, max_files_per_trigger))
-    agg = rows.groupBy("shop_id", "date_block_num").agg(
-        F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("units"),
-        F.count(F.lit(1)).alias("sales"),
-    )
+    """Start the shop-month totals; every micro-batch replaces the totals of the blocks it touches.
+
+    The distinct lines are kept in ``lines`` inside the checkpoint folder. If the totals are
+    lost, the next micro-batch restores all of them.
+    """
+    lines = f"{checkpoint}/lines"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        blocks = add_distinct(batch, batch_id, lines)
+        held = batch.sparkSession.read.parquet(lines)
+        if _saved(batch.sparkSession, target) is not None:
+            held = held.where(F.coalesce(F.col("date_block_num"), F.lit(-1)).isin([-1 if b is None else b for b in blocks]))
+        totals = held.groupBy("shop_id", "date_block_num").agg(
+            F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("units"),
+            F.count(F.lit(1)).alias("sales"),
+        )
+        _replace_partitions(totals, target, "date_block_num")
+
     return (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batch(target, ["shop_id", "date_block_num"]))
+        sales_stream(spark, source, pattern, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(update)
         .trigger(availableNow=True)
         .start()
     )
@@ -147,8 +157,7 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 def load_sales_increment(spark: SparkSession, root: str) -> DataFrame:
     """Stream the sales table into a block-partitioned table without repeated deliveries."""
     run = _run_folder(spark, "sales-increment")
-    query = load_increment(spark, root, os.path.join(run, "table"), os.path.join(run, "checkpoint"),
-                           pattern="sales_daily.parquet")
+    query = load_increment(spark, f"{root}/sales_daily.parquet", os.path.join(run, "table"), os.path.join(run, "checkpoint"), pattern="*.parquet")
     query.awaitTermination()
     cols = [RENAMED.get(f.name, f.name) for f in SALES_DAILY.fields]
     return spark.read.parquet(os.path.join(run, "table")).select(*cols)
@@ -157,8 +166,7 @@ def load_sales_increment(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running units, rows and late rows per sale date, from the sales table read as a stream."""
     run = _run_folder(spark, "daily-totals")
-    query = daily_totals(spark, root, os.path.join(run, "table"), os.path.join(run, "checkpoint"),
-                         pattern="sales_daily.parquet")
+    query = daily_totals(spark, f"{root}/sales_daily.parquet", os.path.join(run, "table"), os.path.join(run, "checkpoint"), pattern="*.parquet")
     query.awaitTermination()
     return spark.read.parquet(os.path.join(run, "table"))
 
@@ -166,10 +174,9 @@ def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 def stream_shop_month_totals(spark: SparkSession, root: str) -> DataFrame:
     """Units and distinct lines per shop and month block, maintained from the sales stream."""
     run = _run_folder(spark, "shop-month-totals")
-    query = shop_month_totals(spark, root, os.path.join(run, "table"), os.path.join(run, "checkpoint"),
-                              pattern="sales_daily.parquet")
+    query = shop_month_totals(spark, f"{root}/sales_daily.parquet", os.path.join(run, "table"), os.path.join(run, "checkpoint"), pattern="*.parquet")
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(run, "table"))
+    return spark.read.parquet(os.path.join(run, "table")).select("shop_id", "date_block_num", "units", "sales")
 
 
 def main(argv=None) -> None:
