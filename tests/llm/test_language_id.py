@@ -13,7 +13,7 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKEN
 
 def test_forward_algorithm_sums_all_segmentations():
     model = language_id.piece_model()
-    pieces, size, _ = language_id.vocabulary(model)
+    pieces, size = language_id.vocabulary(model)
     chance = np.random.default_rng(2).random((size, 2))
     words = ["the", "a", "straße", "ж"]
     lattice = language_id.Lattice(words, model)
@@ -23,8 +23,9 @@ def test_forward_algorithm_sums_all_segmentations():
         for cuts in itertools.product([0, 1], repeat=len(word) - 1):
             at = [0, *(k + 1 for k, c in enumerate(cuts) if c), len(word)]
             parts = [word[a:b] for a, b in itertools.pairwise(at)]
-            if all(p in pieces or len(p) == 1 for p in parts):
-                expected += np.prod([chance[pieces.get(p, size - 1)] for p in parts], axis=0)
+            numbers = [size - 1 if len(p) == 1 and pieces.get(p, -1) < 0 else pieces.get(p, -1) for p in parts]
+            if min(numbers) >= 0:
+                expected += np.prod(chance[numbers], axis=0)
         assert np.allclose(got, expected)
 
 

@@ -20,18 +20,23 @@ LETTERS = re.compile(r"[^\W\d_]+")
 #: Longer runs of letters are scored in parts.
 PART = 24
 #: Words that a task remembers at most.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+#: Words whose segmentations are held at a time, and texts cut into words at a time.
+WORDS = 10_000
+TEXTS = 500
 
 
 @functools.cache
-def vocabulary(model_path: str) -> tuple[dict[str, int], int, int]:
-    """Numbers of the pieces that begin and continue a word, how many there are, and the longest.
+def vocabulary(model_path: str) -> tuple[dict[str, int], int]:
+    """Numbers of the pieces that begin and continue a word, and how many there are.
+
+    The beginnings of longer pieces are in it too, as -1 if they are no pieces themselves.
 
     A piece that begins a word starts with U+2581 in the model file, and here with a space.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     pieces = {model.id_to_piece(k).replace("▁", " "): k for k in range(model.get_piece_size()) if not model.is_control(k) and not model.is_byte(k)}
-    return pieces, model.get_piece_size() + 1, max(map(len, pieces))
+    return {p[:k]: -1 for p in pieces for k in range(1, len(p))} | pieces, model.get_piece_size() + 1
 
 
 def parts(text: str) -> list[str]:
@@ -44,29 +49,35 @@ class Lattice:
     """All ways to cut words into pieces: an arc for each piece that fits somewhere."""
 
     def __init__(self, words: list[str], model_path: str):
-        pieces, size, longest = vocabulary(model_path)
-        get, arcs, self.ends = pieces.get, [], np.array([len(w) + 1 for w in words])
+        pieces, self.size = vocabulary(model_path)
+        get, arcs, self.ends = pieces.get, [], np.array([len(w) + 1 for w in words], np.int64)
         for row, word in enumerate(words):
             word = " " + word
             for start in range(len(word)):
-                for end in range(start + 1, min(start + longest, len(word)) + 1):
+                at = row << 32 | start << 26
+                piece = get(word[start])
+                # A character can always stand alone, whether it is a piece or not.
+                arcs.append(at | start + 1 << 20 | (self.size - 1 if piece is None or piece < 0 else piece))
+                end = start + 2
+                while piece is not None and end <= len(word):
                     piece = get(word[start:end])
-                    if piece is not None:
-                        arcs.append((row, start, end, piece))
-                    elif end == start + 1:
-                        arcs.append((row, start, end, size - 1))  # a character of its own, known or not
-        self.row, self.start, self.end, self.piece = np.array(arcs, np.int64).reshape(-1, 4).T
-        self.size = size
+                    if piece is not None and piece >= 0:
+                        arcs.append(at | end << 20 | piece)
+                    end += 1
+        packed = np.array(arcs, np.int64)
+        self.row, self.start, self.end, self.piece = packed >> 32, packed >> 26 & 63, packed >> 20 & 63, packed & (1 << 20) - 1
 
     def _passed(self, chance: np.ndarray, source: np.ndarray, target: np.ndarray, first: np.ndarray, order: range) -> np.ndarray:
-        total = np.zeros((len(self.ends), PART + 2, chance.shape[1]))
-        total[np.arange(len(first)), first] = 1
-        by = np.argsort(source, kind="stable")
-        cuts = np.searchsorted(source[by], np.arange(PART + 3))
+        total = np.zeros((PART + 2, chance.shape[1], len(self.ends)))
+        total[first, :, np.arange(len(first))] = 1
+        by = np.argsort(target, kind="stable")
+        cuts = np.searchsorted(target[by], np.arange(PART + 3))
         for at in order:
             arcs = by[cuts[at]:cuts[at + 1]]
-            np.add.at(total, (self.row[arcs], target[arcs]), total[self.row[arcs], at] * chance[self.piece[arcs]])
-        return total
+            row, start, piece = self.row[arcs], source[arcs], self.piece[arcs]
+            for lang in range(chance.shape[1]):
+                total[at, lang] += np.bincount(row, total[start, lang, row] * chance[piece, lang], len(self.ends))
+        return total.transpose(2, 0, 1)
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
         """By word, position and language: the summed chance of all ways to get there."""
@@ -106,7 +117,8 @@ def learned(docs: DataFrame, model_path: str, text_column: str, lang_column: str
             for batch in batches:
                 counts = np.zeros((len(batch), len(langs)))
                 counts[np.arange(len(batch)), np.searchsorted(langs, batch.column(0).to_pylist())] = batch.column(2)
-                total += Lattice(batch.column(1).to_pylist(), model_path).expected(chance, counts)
+                for k in range(0, len(batch), WORDS):
+                    total += Lattice(batch.column(1)[k:k + WORDS].to_pylist(), model_path).expected(chance, counts[k:k + WORDS])
             piece, lang = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(total[piece, lang])], ["piece", "lang", "n"])
 
@@ -118,7 +130,7 @@ def learned(docs: DataFrame, model_path: str, text_column: str, lang_column: str
 
 
 def identified(docs: DataFrame, train: Column, model_path: str, id_column: str = "doc_id", text_column: str = "text",
-               lang_column: str = "lang", sample_documents: int = 20_000, rounds: int = 3) -> DataFrame:
+               lang_column: str = "lang", sample_documents: int = 5_000, rounds: int = 3) -> DataFrame:
     """Predict the language of every text from the labelled rows that ``train`` selects.
 
     A word's chance in a language is the sum over all ways to cut it into pieces of a fixed
@@ -136,16 +148,20 @@ def identified(docs: DataFrame, train: Column, model_path: str, id_column: str =
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
-        table = np.zeros((0, len(langs)))
-        for batch in batches:
+        table, used = np.zeros((REMEMBERED, len(langs))), 0
+        for batch in (b.slice(k, TEXTS) for b in batches for k in range(0, len(b), TEXTS)):
             texts = [parts(t or "") for t in batch.column(1).to_pylist()]
-            if len(known) > REMEMBERED:
-                known, table = {}, table[:0]
-            new = [w for w in {w for words in texts for w in words} if w not in known]
-            for k in range(0, len(new), 20_000):
-                lattice = Lattice(new[k:k + 20_000], model_path)
-                table = np.concatenate([table, np.log(lattice.forward(sent.value)[np.arange(len(lattice.ends)), lattice.ends])])
-            known.update(zip(new, range(len(known), len(known) + len(new))))
+            own = {w for words in texts for w in words}
+            if used + len(own) > len(table):
+                known, used = {}, 0
+                table = np.zeros((max(REMEMBERED, len(own)), len(langs)))
+            new = [w for w in own if w not in known]
+            for k in range(0, len(new), WORDS):
+                some = new[k:k + WORDS]
+                lattice = Lattice(some, model_path)
+                table[used:used + len(some)] = np.log(lattice.forward(sent.value)[np.arange(len(some)), lattice.ends])
+                known.update(zip(some, range(used, used + len(some))))
+                used += len(some)
             best, score = [], []
             for words in texts:
                 if langs and any(c.isalpha() for w in words for c in w):
