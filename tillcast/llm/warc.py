@@ -19,6 +19,8 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = re.compile(r"<urn:page:(.*):(\d+)>", re.S)
 #: Bytes of payload after which the reader hands on what it has.
 BATCH_BYTES = 8 << 20
+#: Compressed bytes unpacked at a time.
+READ_BYTES = 1 << 15
 RECORDS = "page_id string, record_type string, url string, payload_bytes long, payload_digest string, refers_to string, payload binary"
 
 
@@ -144,11 +146,16 @@ def publish(spark: SparkSession, staged: str, folder: str) -> None:
 
 def parsed(content: bytes) -> Iterator[tuple]:
     """The page records of one file, as rows of ``RECORDS``; digests are computed anew and must agree."""
-    view = memoryview(content)
-    while len(view):
-        unpacker = zlib.decompressobj(31)
-        data = unpacker.decompress(view)
-        view = view[len(view) - len(unpacker.unused_data):]
+    view, at = memoryview(content), 0
+    while at < len(view):
+        unpacker, found = zlib.decompressobj(31), []
+        while not unpacker.eof:
+            if at >= len(view):
+                raise ValueError("the archive breaks off within a record")
+            found.append(unpacker.decompress(view[at:at + READ_BYTES]))
+            at += READ_BYTES
+        at = min(at, len(view)) - len(unpacker.unused_data)
+        data = b"".join(found)
         if not data:
             continue
         head, _, rest = data.partition(b"\r\n\r\n")
