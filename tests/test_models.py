@@ -108,4 +108,4 @@ def test_queries_fit_all_rounds_of_their_settings(spark, sf_small):
     curve = modeling.learning_curve(spark, sf_small, rounds=5).collect()
     assert [r.round for r in curve] == [1, 2, 3, 4, 5]
     folds = modeling.cross_validate(spark, sf_small).collect()
-    assert [r.fold for r in folds] == [1, 2, 3, None] and folds[0].train_rows < folds[1].train_rows
+    assert [r.fold for r in folds] == [0, 1, 2, None] and folds[0].train_rows < folds[1].train_rows
