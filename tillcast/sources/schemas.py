@@ -75,6 +75,29 @@ FORECAST_REQUESTS = _schema(
     ("item_cnt_month", DoubleType()),
 )
 
+# Rows of sales and stock workbooks under shared names; stock sheets fill zero_balance_days.
+WORKBOOK_ROWS = _schema(
+    ("file_name", StringType()),
+    ("sheet_row", IntegerType()),
+    ("problem", StringType()),
+    ("date", DateType()),
+    ("month", IntegerType()),
+    ("year", IntegerType()),
+    ("week", IntegerType()),
+    ("date_block_num", IntegerType()),
+    ("shop_id", LongType()),
+    ("item_id", LongType()),
+    ("brand_id", LongType()),
+    ("item_cnt_day", DoubleType()),
+    ("item_price", DoubleType()),
+    ("discamount", DoubleType()),
+    ("promo", IntegerType()),
+    ("promo_time", DoubleType()),
+    ("size_disc", DoubleType()),
+    ("spec_promo", IntegerType()),
+    ("zero_balance_days", StringType()),
+)
+
 INPUT_SCHEMAS = {
     "sales_daily": SALES_DAILY,
     "stock_balance": STOCK_BALANCE,

@@ -1,11 +1,9 @@
-"""Read a folder of XLSX workbooks, first sheet of each, into a table with a declared schema.
+"""Decode XLSX workbooks of sales and stock rows, first sheet of each, into one typed table.
 
 A workbook is a zip archive and cannot be split, so the unit of parallelism is
-the file: the ``binaryFile`` source hands each task whole files and a
-``mapInPandas`` step decodes the first sheet (shared strings, inline strings,
-numbers, booleans). The first row names the columns; cells come out as text
-and are typed afterwards with built-in casts, so the Python step only unpacks
-XML. Dates may be Excel serial numbers (1900 system) or ISO text.
+the file. A ``mapInPandas`` step unpacks the XML and hands out cells as text in
+small steps; built-in expressions then type them. Columns are found by their
+heading, in any order. Dates may be day serials (1900 system) or text.
 """
 
 from __future__ import annotations
@@ -13,122 +11,136 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
+from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType, IntegralType, LongType, StringType, StructField, StructType, TimestampNTZType,
-)
+from pyspark.sql.types import DateType, IntegralType, StringType
 
-_NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "p": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
-_REF = re.compile(r"([A-Z]+)([0-9]+)")
-EXCEL_EPOCH = "1899-12-30"
+from tillcast.functions.columns import coerce_date, coerce_numeric, trim_spaces
+from tillcast.sources.schemas import WORKBOOK_ROWS
 
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+PACKAGE = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+SERIAL_DAY_ZERO = "1899-12-30"
+ROWS_PER_STEP = 10_000
+FAULTS = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, ValueError)
 
-def _column_index(letters: str) -> int:
+# Headings of stock sheets and the columns they fill; other headings name their column.
+STOCK_HEADINGS = {"store": "shop_id", "itemid": "item_id", "days with 0 balance": "zero_balance_days"}
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+
+
+def _column_index(reference: str) -> int:
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
+    for letter in re.match("[A-Z]+", reference)[0]:
+        n = n * 26 + ord(letter) - 64
     return n - 1
 
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+def _first_sheet(book: zipfile.ZipFile) -> str:
+    """Path of the first sheet in workbook order, whatever its part is called."""
+    first = ET.fromstring(book.read("xl/workbook.xml")).find(f"{MAIN}sheets/{MAIN}sheet").get(LINK)
+    links = ET.fromstring(book.read("xl/_rels/workbook.xml.rels")).iter(f"{PACKAGE}Relationship")
+    target = {link.get("Id"): link.get("Target") for link in links}[first]
+    return target[1:] if target.startswith("/") else f"xl/{target}"
 
 
-def first_sheet_rows(data: bytes) -> list[list[str | None]]:
-    """Cell texts of the first sheet of an XLSX file, row by row."""
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        names = set(zf.namelist())
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """Number and filled cells (by column index) of each row of the first sheet; blank rows are left out.
+
+    Error cells such as ``#N/A`` count as empty.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        book = ET.fromstring(zf.read("xl/workbook.xml"))
-        sheet = book.find("m:sheets/m:sheet", _NS)
-        rel_id = sheet.get(f"{{{_NS['r']}}}id")
-        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.findall("p:Relationship", _NS) if r.get("Id") == rel_id)
-        path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-        rows = []
-        for _, row in ET.iterparse(zf.open(path)):
-            if row.tag != f"{{{_NS['m']}}}row":
+        if "xl/sharedStrings.xml" in book.namelist():
+            shared = [_text(s) for s in ET.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{MAIN}si")]
+        number = 0
+        for _, row in ET.iterparse(book.open(_first_sheet(book))):
+            if row.tag != f"{MAIN}row":
                 continue
-            cells: dict[int, str | None] = {}
-            for c in row.findall("m:c", _NS):
-                ref = _REF.match(c.get("r", ""))
-                idx = _column_index(ref.group(1)) if ref else len(cells)
-                kind = c.get("t", "n")
-                v = c.find("m:v", _NS)
+            number = int(row.get("r", number + 1))
+            cells = {}
+            for place, cell in enumerate(row.iter(f"{MAIN}c")):
+                kind, value = cell.get("t"), cell.findtext(f"{MAIN}v")
                 if kind == "inlineStr":
-                    is_ = c.find("m:is", _NS)
-                    cells[idx] = _text(is_) if is_ is not None else None
-                elif v is None:
-                    cells[idx] = None
-                elif kind == "s":
-                    cells[idx] = shared[int(v.text)]
-                elif kind == "b":
-                    cells[idx] = "true" if v.text == "1" else "false"
-                else:
-                    cells[idx] = v.text
-            width = max(cells) + 1 if cells else 0
-            rows.append([cells.get(i) for i in range(width)])
+                    value = _text(cell)
+                elif kind == "s" and value is not None:
+                    value = shared[int(value)]
+                if value and kind != "e":
+                    cells[_column_index(cell.get("r")) if cell.get("r") else place] = value
             row.clear()
-        return rows
-
-
-def _decoder(columns: list[str]):
-    def decode(batches):
-        for batch in batches:
-            out = []
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = first_sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = [h.strip() if h else h for h in rows[0]]
-                pos = {name: header.index(name) if name in header else None for name in columns}
-                for n, r in enumerate(rows[1:], start=2):
-                    rec = {"file": path, "sheet_row": n}
-                    for name, i in pos.items():
-                        rec[name] = r[i] if i is not None and i < len(r) else None
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=["file", "sheet_row", *columns])
-    return decode
-
-
-def _typed(col: str, field: StructField):
-    text = F.col(col)
-    if isinstance(field.dataType, DateType):
-        serial = text.try_cast("double")
-        return F.when(serial.isNotNull(), F.date_add(F.lit(EXCEL_EPOCH).cast("date"), F.floor(serial).cast("int"))) \
-            .otherwise(F.try_to_date(text, "yyyy-MM-dd"))
-    if isinstance(field.dataType, TimestampNTZType):
-        return text.try_cast("timestamp_ntz")
-    if isinstance(field.dataType, StringType):
-        return text
-    if isinstance(field.dataType, IntegralType):
-        # Spreadsheet numbers are doubles, so whole numbers arrive as '3.0'.
-        d = text.try_cast("double")
-        return F.when(d == F.floor(d), d.cast(field.dataType))
-    return text.try_cast(field.dataType)
-
-
-def read_workbooks(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.xlsx") -> DataFrame:
-    """Typed rows of the first sheet of every workbook under ``folder`` matching ``pattern``.
-
-    Columns are matched to the header row by name; a missing column reads as
-    null. ``file`` and ``sheet_row`` tell where each row came from.
+            if cells:
+                yield number, cells
+
+
+def _records(file_name: str, content: bytes) -> Iterator[dict]:
+    heads = None
+    try:
+        for number, cells in sheet_rows(content):
+            if heads is None:
+                names = {i: text.strip().lower() for i, text in cells.items()}
+                heads = {i: STOCK_HEADINGS.get(name, name) for i, name in names.items()}
+            else:
+                yield {"file_name": file_name, "sheet_row": number} | {heads.get(i): v for i, v in cells.items()}
+    except FAULTS as fault:
+        yield {"file_name": file_name, "problem": f"{type(fault).__name__}: {fault}"}
+
+
+def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = WORKBOOK_ROWS.names
+    for batch in batches:
+        for file_name, content in zip(batch["file_name"], batch["content"]):
+            step = []
+            for record in _records(file_name, content):
+                step.append([record.get(c) for c in columns])
+                if len(step) == ROWS_PER_STEP:
+                    yield pd.DataFrame(step, columns=columns, dtype=object)
+                    step = []
+            if step:
+                yield pd.DataFrame(step, columns=columns, dtype=object)
+
+
+def _typed(name: str, kind) -> Column:
+    if isinstance(kind, StringType):
+        return F.col(name)
+    number = coerce_numeric(name)
+    if isinstance(kind, DateType):
+        day = F.date_add(F.lit(SERIAL_DAY_ZERO).cast("date"), F.floor(number).try_cast("int"))
+        return F.when(number.isNotNull(), day).otherwise(coerce_date(trim_spaces(name)))
+    if isinstance(kind, IntegralType):
+        return F.when(number == F.floor(number), number.try_cast(kind))
+    return number
+
+
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """Typed rows of the first sheet of each workbook in ``files`` (file_name, content).
+
+    ``file_name`` and ``sheet_row`` tell where a row came from. A cell that does
+    not read as its column's type is null, and so is a column the sheet lacks. A
+    workbook that cannot be opened gives one row that states its ``problem``.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    names = [f.name for f in schema.fields]
-    text_schema = StructType([StructField("file", StringType()), StructField("sheet_row", LongType())]
-                             + [StructField(n, StringType()) for n in names])
-    cells = files.mapInPandas(_decoder(names), text_schema)
-    return cells.select("file", "sheet_row", *[_typed(f.name, f).alias(f.name) for f in schema.fields])
+    keep = ["file_name", "sheet_row", "problem"]
+    as_text = ", ".join(f"{f.name} {'int' if f.name == 'sheet_row' else 'string'}" for f in WORKBOOK_ROWS.fields)
+    # Many small workbooks share one file of the table; deal them out to all tasks.
+    cells = files.select("file_name", "content").repartition("file_name").mapInPandas(_decode, as_text)
+    return cells.select(*keep, *[_typed(f.name, f.dataType).alias(f.name)
+                                 for f in WORKBOOK_ROWS.fields if f.name not in keep])
+
+
+def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The XLSX files under ``folder``, as :func:`workbook_rows` takes them."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+    return files.load(folder).select(F.col("path").alias("file_name"), "content")
+
+
+def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and stock rows of all delivered workbooks; stock rows have no sales measures and the reverse."""
+    return workbook_rows(spark.read.parquet(f"{root}/workbooks.parquet"))
