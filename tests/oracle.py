@@ -13,8 +13,11 @@ import pandas as pd
 TABLES = ["sales_daily", "stock_balance", "item_catalog", "catalog_feed", "forecast_requests", "documents", "pages"]
 
 
-def duck_frame(sql: str, root: str) -> pd.DataFrame:
+def duck_frame(sql: str, root: str, **derived: pd.DataFrame) -> pd.DataFrame:
+    """Result of ``sql`` over the tables in ``root`` and the ``derived`` ones."""
     con = duckdb.connect()
+    for name, frame in derived.items():
+        con.register(name, frame)
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
