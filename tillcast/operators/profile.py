@@ -185,14 +185,18 @@ def iqr_fences(df: DataFrame, measures: Sequence[str], approximate: bool = False
     )
 
 
-def fence_filter(df: DataFrame, column: str, approximate: bool = False, buffered: bool | None = None) -> DataFrame:
-    """Keep rows whose ``column`` lies within its inclusive 1.5 IQR fences; nulls are dropped.
+def column_fences(df: DataFrame, column: str, approximate: bool = False, buffered: bool | None = None) -> DataFrame:
+    """One row with the 1.5 IQR fences of ``column``."""
+    values = df.select(F.lit(column).alias("measure"), F.col(column).cast("double").alias("value"))
+    return quartile_fences(values.where(F.col("value").isNotNull()), approximate, buffered=buffered)
+
 
-    The one-row fence table is joined as a broadcast, so this is one
-    aggregate pass plus a narrow filter.
+def fence_filter(df: DataFrame, column: str, fences: DataFrame | None = None) -> DataFrame:
+    """Keep rows whose ``column`` lies within the inclusive fences (by default its own); nulls are dropped.
+
+    The one-row fence table is joined as a broadcast, so this is a narrow filter.
     """
-    values = df.select(F.lit(column).alias("measure"), F.col(column).cast("double").alias("value"))
-    fences = quartile_fences(values.where(F.col("value").isNotNull()), approximate, buffered=buffered)
+    fences = column_fences(df, column) if fences is None else fences
     bounds = fences.select(F.col("lower").alias("_lo"), F.col("upper").alias("_hi"))
     return (
         df.join(F.broadcast(bounds), how="cross")

@@ -253,6 +253,35 @@ def error_by_group(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg(r).alias("mean_residual"), F.sqrt(F.avg(r * r)).alias("rmse"))
 
 
+def error_report(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Count, mean quantity, mean residual and RMSE over all rows, per shop, per brand and per size of sale.
+
+    ``scored`` is any table with shop_id, brand_id, item_cnt_day and prediction; rows
+    without a quantity are left out. A positive residual means too low a forecast. Sizes are
+    equal-width bins of the quantity, empty ones included.
+    """
+    actual = F.col("item_cnt_day")
+    rows = scored.where(actual.isNotNull()).withColumn("residual", actual - F.col("prediction"))
+    low, high = F.col("_min"), F.col("_max")
+    same = low == high
+    edges = rows.agg(F.min(actual).alias("_min"), F.max(actual).alias("_max")).select(
+        F.when(same, low - 0.5).otherwise(low).alias("_lo"), F.when(same, F.lit(1.0)).otherwise(high - low).alias("_range"))
+    size = F.least(F.floor((actual - F.col("_lo")) / (F.col("_range") / bins)), F.lit(bins - 1))
+    views = {"all": F.lit(None), "shop": F.col("shop_id"), "brand": F.col("brand_id"), "actual": size}
+    member = F.explode(F.array(*[F.struct(F.lit(v).alias("view"), g.cast("long").alias("group_id"))
+                                 for v, g in views.items()]))
+    found = (rows.join(F.broadcast(edges), how="cross").select(actual, "residual", member.alias("m"))
+             .where("m.view = 'all' or m.group_id is not null")
+             .groupBy("m.view", "m.group_id").agg(
+                 F.count(F.lit(1)).alias("n"), F.avg(actual).alias("mean_actual"), F.avg("residual").alias("mean_residual"),
+                 F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse")))
+    always = scored.sparkSession.createDataFrame(
+        [("all", None), *(("actual", b) for b in range(bins))], "view string, group_id long")
+    both = (found["view"] == always["view"]) & found["group_id"].eqNullSafe(always["group_id"])
+    missing = always.join(found, both, "left_anti").withColumn("n", F.lit(0).cast("long"))
+    return found.unionByName(missing, allowMissingColumns=True)
+
+
 _TEST_ROWS_SQL = f"""SELECT *, rolling_mean_3_months AS prediction, item_cnt_day - rolling_mean_3_months AS residual
                      FROM ({feat.BUILD_FEATURES_SQL}) WHERE date_block_num = 25"""
 
@@ -268,8 +297,16 @@ _PROFILE_VIEWS = [("residual", "residual", 30), ("by_predicted", "prediction", 1
 
 
 def residual_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Residual distribution, and residual mean and spread across bins of prediction and of actual."""
-    rows = _test_rows(spark, root).where(F.col("residual").isNotNull())
+    """Residual bins of the rolling-mean forecast on block 25."""
+    return residual_bins(_test_rows(spark, root))
+
+
+def residual_bins(scored: DataFrame) -> DataFrame:
+    """Residual distribution, and residual mean and spread across bins of prediction and of actual.
+
+    ``scored`` is any table with item_cnt_day and prediction; rows without a quantity are left out.
+    """
+    rows = scored.withColumn("residual", F.col("item_cnt_day") - F.col("prediction")).where("residual is not null")
     long = rows.select("residual", F.explode(F.array(*[
         F.struct(F.lit(v).alias("view"), F.col(c).cast("double").alias("value"), F.lit(b).alias("bins"))
         for v, c, b in _PROFILE_VIEWS])).alias("v")).select("residual", "v.*")

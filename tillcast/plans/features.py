@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import argparse
 import json
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import calendar_parts, log_price
 from tillcast.operators.ordering import dense_index, forward_fill, row_lags, trailing_mean
-from tillcast.operators.profile import fence_filter
+from tillcast.operators.profile import column_fences, fence_filter
 from tillcast.operators.quantiles import fits_one_buffer
 from tillcast.plans import prepare as prep
 from tillcast.session import cut_lineage
@@ -55,17 +56,21 @@ def history_features(cleared: DataFrame) -> DataFrame:
     ).drop("_iseq", "_lag_3", "_rm")
 
 
-def apply_fences(df: DataFrame, columns=FENCED, approximate: bool = False) -> DataFrame:
+def fit_fences(df: DataFrame, columns=FENCED, approximate: bool = False,
+               learn_from: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Fence each column in turn, each on the rows the previous fences kept.
 
+    Returns the rows kept and the fences, one row per column. With ``learn_from``
+    the quartiles come only from rows that meet it; the fences apply to all rows.
     The quantile buffers are sized once on the input: the survivors of each
     fence are a subset of it, so they hold no more distinct values.
     """
     buffered = None if approximate else fits_one_buffer(df, [], list(columns))
-    out = df
+    out, fitted = df, []
     for c in columns:
-        out = fence_filter(out, c, approximate, buffered=buffered)
-    return out
+        fitted.append(column_fences(out if learn_from is None else out.where(learn_from), c, approximate, buffered))
+        out = fence_filter(out, c, fitted[-1])
+    return out, reduce(DataFrame.unionByName, fitted)
 
 
 def finish(df: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def build(cleared: DataFrame, approximate_fences: bool = False) -> DataFrame:
     without the cut every pass would recompute the ordering and lags.
     """
     history = cut_lineage(history_features(cleared))
-    return finish(apply_fences(history, approximate=approximate_fences))
+    return finish(fit_fences(history, approximate=approximate_fences)[0])
 
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
@@ -102,13 +107,15 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
 _ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in HISTORY_ORDER)
 
 
-def _fence_sql(source: str, column: str) -> str:
+def _fence_sql(source: str, column: str, learn_from: str) -> str:
     return (f"SELECT s.* FROM {source} s, (SELECT quantile_cont({column}, 0.25) AS q1, "
-            f"quantile_cont({column}, 0.75) AS q3 FROM {source}) q "
+            f"quantile_cont({column}, 0.75) AS q3 FROM {source} WHERE {learn_from}) q "
             f"WHERE s.{column} BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)")
 
 
-BUILD_FEATURES_SQL = f"""
+def features_sql(learn_from: str = "true") -> str:
+    """The feature table, its fences learned from the rows that meet ``learn_from``."""
+    return f"""
 WITH c AS ({prep.PREPARE_SALES_SQL}),
 o AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY {_ORDER_SQL}) AS rn FROM c),
 l AS (SELECT *, lag(item_cnt_day, 1) OVER w AS lag_1_months, lag(item_cnt_day, 2) OVER w AS lag_2_months,
@@ -120,9 +127,9 @@ f AS (SELECT * REPLACE (COALESCE(lag_1_months, 0.0) AS lag_1_months, COALESCE(la
              COALESCE(last_value(rm IGNORE NULLS) OVER (PARTITION BY item_id ORDER BY rn
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS rolling_mean_3_months
       FROM l),
-p1 AS ({_fence_sql('f', 'item_price')}),
-p2 AS ({_fence_sql('p1', 'discamount')}),
-p3 AS ({_fence_sql('p2', 'promo_time')})
+p1 AS ({_fence_sql('f', 'item_price', learn_from)}),
+p2 AS ({_fence_sql('p1', 'discamount', learn_from)}),
+p3 AS ({_fence_sql('p2', 'promo_time', learn_from)})
 SELECT month, date_block_num, shop_id, item_id, brand_id, item_cnt_day, item_price, discamount, promo,
        size_disc, spec_promo, zero_stock_days, item_category_id, item_category,
        CAST(dayofmonth(date) AS INTEGER) AS day, CAST(isodow(date) - 1 AS INTEGER) AS day_of_week,
@@ -132,6 +139,9 @@ FROM p3 WHERE date_block_num BETWEEN 0 AND 25
 """
 
 
+BUILD_FEATURES_SQL = features_sql()
+
+
 def run(spark: SparkSession, input_root: str, output_root: str) -> dict:
     """Build the feature table and write it partitioned by month block.
 
@@ -145,7 +155,7 @@ def run(spark: SparkSession, input_root: str, output_root: str) -> dict:
     after = history.count()
     if before != after:
         raise RuntimeError(f"history features changed the row count: {before} -> {after}")
-    final = finish(apply_fences(history))
+    final = finish(fit_fences(history)[0])
     target = f"{output_root.rstrip('/')}/features"
     final.write.mode("overwrite").partitionBy("date_block_num").parquet(target)
     return {"output": target, "cleared_rows": before, "feature_rows": spark.read.parquet(target).count()}

@@ -35,6 +35,7 @@ from tillcast.operators.profile import histogram
 from tillcast.operators.windows import month_grid, period_lags
 from tillcast.plans import features as feat
 from tillcast.plans import prepare as prep
+from tillcast.plans.evaluation import error_report, residual_bins
 from tillcast.session import cut_lineage
 from tillcast.sources.tables import read_catalog, read_requests, read_sales, read_stock
 
@@ -89,6 +90,51 @@ def score_rows(spark: SparkSession, root: str) -> DataFrame:
     return model.score(f.where(F.col("date_block_num") == 25)).select(*feat.FEATURE_COLUMNS, "prediction")
 
 
+def model_error_report(spark: SparkSession, root: str) -> DataFrame:
+    """The default model's errors on block 25: overall, per shop, per brand and per size of sale."""
+    return scored_errors(spark, root)[0]
+
+
+def scored_errors(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The error report, with the residual of each row and their distribution."""
+    scored = cut_lineage(score_rows(spark, root))
+    residuals = scored.select("shop_id", "item_id", LABEL, "prediction", (F.col(LABEL) - F.col("prediction")).alias("residual"))
+    return error_report(scored), {"residuals": residuals, "residual_bins": residual_bins(scored)}
+
+
+def build_training_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Training, validation and test rows; fences and group statistics are learned from training months only."""
+    return training_splits(spark, root)[0]
+
+
+def training_splits(spark: SparkSession, root: str, val_block: int = 24) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The split rows, and what was learned from those before ``val_block``: fences, shop and brand statistics."""
+    history = cut_lineage(feat.history_features(prep.prepare_sales(spark, root)))
+    kept, fences = feat.fit_fences(history, learn_from=F.col("date_block_num") < val_block)
+    rows = cut_lineage(feat.finish(kept))
+    shops, brands = agg.shop_stats(rows, val_block), agg.brand_stats(rows, val_block)
+    split = F.when(F.col("date_block_num") < val_block, "train").when(
+        F.col("date_block_num") == val_block, "validation").otherwise("test")
+    out = attach_group_stats(rows, shops, brands, fill=None).select(
+        split.alias("split"), *feat.FEATURE_COLUMNS, *GROUP_STATS)
+    return out, {"fences": fences, "shop_stats": shops, "brand_stats": brands}
+
+
+TRAINING_SPLITS_SQL = f"""
+WITH f AS ({feat.features_sql("date_block_num < 24")}),
+s AS (SELECT shop_id, COUNT(DISTINCT item_id) AS unique_items_per_shop,
+             COALESCE(SUM(item_cnt_day), 0.0) AS total_sales_per_shop
+      FROM f WHERE date_block_num < 24 GROUP BY 1),
+b AS (SELECT brand_id, COUNT(DISTINCT item_id) AS unique_items_per_brand,
+             COALESCE(SUM(item_cnt_day), 0.0) AS total_sales_per_brand,
+             AVG(item_price) AS avg_price_per_brand, AVG(discamount) AS avg_discount_per_brand
+      FROM f WHERE date_block_num < 24 AND brand_id IS NOT NULL GROUP BY 1)
+SELECT CASE WHEN date_block_num < 24 THEN 'train' WHEN date_block_num = 24 THEN 'validation' ELSE 'test' END AS split,
+       f.*, s.* EXCLUDE (shop_id), b.* EXCLUDE (brand_id)
+FROM f LEFT JOIN s ON s.shop_id = f.shop_id LEFT JOIN b ON b.brand_id = f.brand_id
+"""
+
+
 def gain_importance(spark: SparkSession, root: str) -> DataFrame:
     """Features ranked by their share of total split gain in the default model."""
     model, _ = _default_model(feature_table(spark, root))
@@ -460,8 +506,17 @@ def load_settings(path: str | None) -> ModelSettings:
     return TUNED.replace(**{k: best[k] for k in SETTINGS_FIELDS})
 
 
+def _with_tables(result: tuple[DataFrame, dict[str, DataFrame]], folder: str) -> DataFrame:
+    """Write the tables that go with a result; returns the result."""
+    for name, table in result[1].items():
+        table.write.mode("overwrite").parquet(os.path.join(folder, name))
+    return result[0]
+
+
 def main(argv=None) -> None:
     jobs = {
+        "build_training_splits": lambda s, a: _with_tables(training_splits(s, a.input), a.output),
+        "model_error_report": lambda s, a: _with_tables(scored_errors(s, a.input), a.output),
         "fit_regressor": lambda s, a: fit_regressor(s, a.input, model_path=os.path.join(a.output, "model")),
         "compare_models": lambda s, a: compare_models(s, a.input),
         "baseline_model_report": lambda s, a: baseline_model_report(s, a.input),
