@@ -35,9 +35,9 @@ def test_dense_index_is_dense_and_partition_independent(spark):
 def test_keyed_lags_and_forward_fill_match_python(spark):
     rows = _rows()
     df = dense_index(_table(spark, rows, 4), ["item", "t", "qty"], name="seq", partitions=5)
-    lagged = row_lags(df, "qty", [1, 2, 3], key="item")
+    lagged = row_lags(df, "qty", [1, 2, 3], key="item", chunk_rows=16)
     rolled = lagged.withColumn("rm", trailing_mean(["lag_1", "lag_2", "lag_3"]))
-    filled = forward_fill(rolled, "rm", "rm_filled", key="item", chunk_rows=16)
+    filled = forward_fill(rolled, {"rm": "rm_filled"}, key="item", chunk_rows=16)
     got = {r.seq: (r.lag_1, r.lag_2, r.rm, r.rm_filled) for r in filled.collect()}
 
     ordered = sorted(rows, key=lambda r: (r[0], r[1], -1e9 if r[2] is None else r[2]))
@@ -61,5 +61,20 @@ def test_keyed_lags_and_forward_fill_match_python(spark):
 def test_unkeyed_forward_fill_crosses_chunks(spark):
     vals = [None, None, 1.0, None, None, None, 2.0, None, None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "seq long, v double")
-    out = forward_fill(df, "v", "f", chunk_rows=2)
+    out = forward_fill(df, {"v": "f"}, chunk_rows=2)
     assert [r.f for r in out.orderBy("seq").collect()] == [None, None, 1.0, 1.0, 1.0, 1.0, 2.0, 2.0, 2.0]
+
+
+def test_lags_reach_both_ways_across_chunks(spark):
+    df = spark.createDataFrame([(i, None if i == 4 else i * 10) for i in range(11)], "seq long, v long")
+    out = row_lags(df, "v", [2, -1], chunk_rows=3, names={2: "before", -1: "after"}).orderBy("seq").collect()
+    value = {i: None if i == 4 else i * 10 for i in range(11)}
+    assert [(r.seq, r.before, r.after) for r in out] == [(i, value.get(i - 2), value.get(i + 1)) for i in range(11)]
+
+
+def test_missing_keys_count_as_one_key_and_columns_fill_together(spark):
+    rows = [(0, None, 1, None), (1, None, None, "x"), (2, None, None, None), (3, "a", None, None), (4, "a", 5, "y")]
+    df = spark.createDataFrame(rows, "seq long, item string, n int, t string")
+    out = forward_fill(row_lags(df, "n", [1], key="item", chunk_rows=2), {"n": "n_fill", "t": "t_fill"}, key="item", chunk_rows=2)
+    assert [(r.lag_1, r.n_fill, r.t_fill) for r in out.orderBy("seq").collect()] == [
+        (None, 1, None), (1, 1, "x"), (None, 1, "x"), (None, None, None), (None, 5, "y")]

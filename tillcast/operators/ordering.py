@@ -6,11 +6,11 @@ of a partition key to one task. The operators here avoid that:
 * :func:`dense_index` range-partitions on the order, numbers rows inside each
   partition and adds the partition's offset from a table with one row per
   partition (broadcast; its size is bounded by the partition count).
-* :func:`row_lags` reads values from k rows earlier by joining each row with
-  copies of its predecessors on the dense position, which is unique, so the
-  shuffle is even however large one key's history is.
-* :func:`forward_fill` fills inside fixed-size chunks of the position and
-  carries the last value across chunk boundaries through a per-chunk summary.
+* :func:`row_lags` cuts the dense position into fixed-size chunks, copies the
+  few rows at a chunk's edge into its neighbour and reads all lags in one
+  window per chunk, so tasks are even however large one key's history is.
+* :func:`forward_fill` fills inside the same kind of chunks and carries the
+  last values across chunk boundaries through a per-chunk summary.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillcast.session import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
-DEFAULT_CHUNK_ROWS = 1 << 20
+DEFAULT_CHUNK_ROWS = 1 << 17
 
 
 def _col(c) -> Column:
@@ -89,34 +89,30 @@ def dense_index(df: DataFrame, order: Sequence, name: str = "seq",
 
 
 def row_lags(df: DataFrame, value: str, lags: Sequence[int], seq: str = "seq",
-             key: str | None = None, names: dict[int, str] | None = None) -> DataFrame:
-    """Add ``value`` from k positions earlier, for each k in ``lags``.
-
-    With ``key``, a lag is taken only from a row of the same key (the order
-    must then group each key's rows together, as an order starting with the
-    key does); otherwise the previous rows of the whole table are used.
+             key: str | None = None, names: dict[int, str] | None = None,
+             chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add ``value`` from k positions earlier (later, if k is negative), for each k in ``lags``.
+
+    ``seq`` must be dense. With ``key``, a lag is taken only from a row of the
+    same key (the order must then group each key's rows together, as an order
+    starting with the key does); otherwise the previous rows of the whole
+    table are used.
     """
-    src_cols = [F.col(seq).alias("_src_seq"), F.col(value).alias("_src_val")]
-    if key:
-        src_cols.append(F.col(key).alias("_src_key"))
-    src = df.select(*src_cols)
-    shifted = src.select(
-        "*", F.explode(F.array(*[F.lit(int(k)) for k in lags])).alias("_d")
-    ).withColumn(seq, F.col("_src_seq") + F.col("_d"))
-    payload = ["_src_val"] + (["_src_key"] if key else [])
-    per_target = shifted.groupBy(seq).agg(
-        *[
-            F.max(F.when(F.col("_d") == k, F.struct(*payload))).alias(f"_lag{k}")
-            for k in lags
-        ]
-    )
-    out = df.join(per_target, seq, "left")
+    back, ahead = max(0, *lags), -min(0, *lags)
+    if max(back, ahead) > chunk_rows:
+        raise ValueError(f"lags reach over more than a chunk of {chunk_rows} rows")
+    own, place = F.floor(F.col(seq) / chunk_rows), F.col(seq) % chunk_rows
+    # Rows at the edge of a chunk also go to the neighbour whose lags reach them.
+    chunks = F.array_compact(F.array(
+        own, F.when(place >= chunk_rows - back, own + 1), F.when(place < ahead, own - 1)))
+    spread = df.select("*", own.alias("_own"), F.explode(chunks).alias("_chunk"))
+    in_chunk = Window.partitionBy("_chunk").orderBy(seq)
     cols = {}
     for k in lags:
-        name = (names or {}).get(k, f"lag_{k}")
-        val = F.col(f"_lag{k}._src_val")
-        cols[name] = F.when(F.col(f"_lag{k}._src_key") == F.col(key), val) if key else val
-    return out.withColumns(cols).drop(*[f"_lag{k}" for k in lags])
+        val = F.lag(value, k).over(in_chunk)
+        same = F.lag(key, k).over(in_chunk).eqNullSafe(F.col(key)) if key else F.lit(True)
+        cols[(names or {}).get(k, f"lag_{k}")] = F.when(same, val)
+    return spread.withColumns(cols).where("_chunk = _own").drop("_chunk", "_own")
 
 
 def trailing_mean(lag_cols: Sequence[str]) -> Column:
@@ -130,37 +126,28 @@ def trailing_mean(lag_cols: Sequence[str]) -> Column:
     return F.when(present, total / F.lit(float(len(lag_cols))))
 
 
-def forward_fill(df: DataFrame, value: str, out: str, seq: str = "seq",
+def forward_fill(df: DataFrame, fills: dict[str, str], seq: str = "seq",
                  key: str | None = None, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Add ``out``: ``value``, or the nearest earlier non-null ``value`` by ``seq``.
+    """For each (column, new name) of ``fills``, add the column's nearest non-null value up to the row.
 
     With ``key`` only earlier rows of the same key count. Work is split into
-    chunks of ``chunk_rows`` positions; each chunk's last non-null value is
+    chunks of ``chunk_rows`` positions; each chunk's last non-null values are
     carried into later chunks through a summary table with one row per chunk
     (and key), so no task holds more than one chunk.
     """
     keys = [key] if key else []
     chunked = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk_rows)).cast("long"))
-    in_chunk = Window.partitionBy("_chunk", *keys).orderBy(seq).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    chunked = chunked.withColumn("_in", F.last(value, ignorenulls=True).over(in_chunk))
-    summary = (
-        chunked.where(F.col(value).isNotNull())
-        .groupBy("_chunk", *keys)
-        .agg(F.max_by(F.col(value), F.col(seq)).alias("_last"))
-    )
+    # A chunk without a value gets a row of nulls, to take the carry from the chunks before it.
+    summary = chunked.groupBy("_chunk", *keys).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col(seq))).alias(f"_last_{c}") for c in fills])
     across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # Each chunk needs the carry from every earlier chunk, including chunks
-    # without a non-null value, so the summary is completed per chunk present.
-    chunks = chunked.select("_chunk", *keys).distinct()
-    carry = (
-        chunks.join(summary, ["_chunk", *keys], "left")
-        .withColumn("_carry", F.last("_last", ignorenulls=True).over(across))
-        .select("_chunk", *keys, "_carry")
-    )
-    return (
-        chunked.join(carry, ["_chunk", *keys], "left")
-        .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")))
-        .drop("_chunk", "_in", "_carry")
-    )
+    carry = summary.select(
+        F.col("_chunk").alias("_of_chunk"), *[F.col(k).alias("_of_key") for k in keys],
+        *[F.last(f"_last_{c}", ignorenulls=True).over(across).alias(f"_carry_{c}") for c in fills])
+    same = F.col("_chunk") == F.col("_of_chunk")
+    if key:
+        same = same & F.col(key).eqNullSafe(F.col("_of_key"))
+    in_chunk = Window.partitionBy("_chunk", *keys).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    filled = chunked.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(in_chunk) for c in fills})
+    return filled.join(carry, same, "left").select(
+        *df.columns, *[F.coalesce(f"_in_{c}", f"_carry_{c}").alias(name) for c, name in fills.items()])

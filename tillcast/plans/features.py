@@ -45,7 +45,7 @@ def history_features(cleared: DataFrame) -> DataFrame:
     lagged = row_lags(ordered, "item_cnt_day", [1, 2, 3], seq="_iseq", key="item_id",
                       names={1: "lag_1_months", 2: "lag_2_months", 3: "_lag_3"})
     rolled = lagged.withColumn("_rm", trailing_mean(["lag_1_months", "lag_2_months", "_lag_3"]))
-    carried = forward_fill(rolled, "_rm", "rolling_mean_3_months", seq="_iseq", key="item_id")
+    carried = forward_fill(rolled, {"_rm": "rolling_mean_3_months"}, seq="_iseq", key="item_id")
     return carried.withColumns(
         {
             "lag_1_months": F.coalesce("lag_1_months", F.lit(0.0)),

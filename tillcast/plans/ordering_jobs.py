@@ -133,7 +133,7 @@ def rolling_mean_table(spark: SparkSession, root: str) -> DataFrame:
                         names={1: "lag_1"}).drop("iseq")
     table_lags = row_lags(with_lag, "lag_1", [1, 2], seq="seq", names={1: "_p1", 2: "_p2"})
     rolled = table_lags.withColumn("rolling_mean_3", trailing_mean(["lag_1", "_p1", "_p2"]))
-    filled = forward_fill(rolled, "rolling_mean_3", "rolling_mean_3_filled", seq="seq")
+    filled = forward_fill(rolled, {"rolling_mean_3": "rolling_mean_3_filled"})
     return filled.select(
         "seq", "item_id", "item_cnt_day", "lag_1", "rolling_mean_3",
         F.coalesce("rolling_mean_3_filled", F.lit(0.0)).alias("rolling_mean_3_filled"),
