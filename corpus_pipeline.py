@@ -33,10 +33,15 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without text in any language."""
+    """Drop documents that are null or have no letter.
+
+    Texts with letters stay whatever their prediction: it is ``und`` for all if no row is
+    labelled, and can be if ``und`` is itself a label.
+    """
     own = keyed(docs)
-    found = identified(own, F.lit(True), piece_model(), id_column="key")
-    return without(own, found.where("lang_pred = 'und'"))
+    marked = own.withColumn("marked", F.struct("key", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")))
+    found = identified(marked, F.lit(True), piece_model(), id_column="marked")
+    return without(own, found.where("lang_pred = 'und' and not marked.letters").select("marked.key"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import documents, prose
@@ -25,3 +26,11 @@ def test_stages_keep_columns_and_take_empty_tables(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_with_letters_stay_without_known_languages(spark, tmp_path, label):
+    texts = [prose(1, 20), "\u0436", None, "", "12 \u00b2 ..."]
+    documents(spark, texts).withColumn("lang", F.lit(label).cast("string")).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, docs, str(tmp_path)).collect()) == [0, 1]
