@@ -16,8 +16,13 @@ def test_finds_passages_with_replaced_words_and_leaves_others(spark):
     assert got == {(0, 0, 30), (0, 4, 30), (1, 1, 14), (2, 0, 26), (2, 4, 26), (5, 0, 14), (5, 4, 14)}
 
 
-def test_any_single_replacement_leaves_a_seed():
-    assert all(any(k not in mask for mask in decontamination.MASKS) for k in range(decontamination.SPAN))
+def test_any_two_replacements_in_a_window_are_found(spark):
+    item = prose(100, 12).split()
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    pairs = [{a, b} for a in range(12) for b in range(a + 1)]
+    texts = [" ".join(["before", *("zzz" if k in gone else w for k, w in enumerate(item)), "after"]) for gone in pairs]
+    got = {r.doc_id: r.equal_words for r in decontamination.leaks(documents(spark, texts), benchmark).collect()}
+    assert got == {k: 12 - len(gone) for k, gone in enumerate(pairs)}
 
 
 def test_runs_without_python_on_executors(spark, sf_small):

@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillcast.llm.common import sized
 
-#: Positions that count in a window of nine words. Each mask leaves out every third word, so
-#: whichever single word of a window was replaced, one mask doesn't see it.
-MASKS = [[k for k in range(9) if k % 3 != out] for out in range(3)]
-SPAN = 9
+
+def masks(length: int, replaced: int) -> list[list[int]]:
+    """Positions to compare, so that texts with ``length`` words in a row that agree but for ``replaced`` share a seed.
+
+    Cut into two parts more than there are replaced words, such a window has two parts that
+    agree. There is one mask for each distance between two parts, as it is laid everywhere.
+    """
+    part = length // (replaced + 2)
+    if not replaced or not part:
+        return [list(range(length - replaced))]
+    return [[*range(part), *range(far * part, far * part + part)] for far in range(1, replaced + 2)]
 
 
 def words(text: Column) -> Column:
@@ -17,36 +24,40 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(own: Column) -> Column:
-    """Hashes of every window under every mask; that of window w and mask m is at 3w + m."""
+def seeds(own: Column, under: list[list[int]]) -> Column:
+    """For each mask, the hashes of the words that it shows at every place where it fits."""
     hashes = F.transform(own, lambda w: F.xxhash64(w))
-    keys = lambda h: F.flatten(F.transform(F.sequence(F.lit(0), F.size(h) - SPAN), lambda at: F.array(
-        *(F.xxhash64(F.lit(m), *(F.get(h, at + k) for k in mask)) for m, mask in enumerate(MASKS)))))
+    keys = lambda h, mask: F.when(F.size(h) > mask[-1], F.transform(
+        F.sequence(F.lit(0), F.size(h) - mask[-1] - 1), lambda at: F.xxhash64(*(F.get(h, at + k) for k in mask))))
     # The hashes are bound to a name once, so that they are not computed again for every window.
-    return F.flatten(F.transform(F.array(hashes), lambda h: F.when(F.size(h) >= SPAN, keys(h)).otherwise(F.array().cast("array<long>"))))
+    return F.flatten(F.transform(F.array(hashes), lambda h: F.array(*(keys(h, mask) for mask in under))))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
           item_text_column: str = "text", window: int = 12, least_equal: int = 10) -> DataFrame:
     """Documents that hold a passage of a benchmark item, but for some replaced words.
 
-    Windows of nine words are hashed under three masks in both tables. Where a hash is
-    shared, the item is laid over the document at that place, and the pair is returned if
+    Windows of words are hashed under a few masks in both tables, such that every passage to
+    be found has a hash in common with its item. Where one is shared, the item is laid over the document at that place, and the pair is returned if
     ``least_equal`` of any ``window`` words in a row agree (of a shorter item: the same
     share of its words).
 
     Returns distinct (identifier, item, ``equal_words``, ``item_words``), the latter for the
     best place. Case, punctuation and white space don't matter. Null texts hold no words;
-    items under nine words are never found. Rows that share an identifier are checked each
+    items under six words are never found. Rows that share an identifier are checked each
     and reported together; a missing identifier is reported as null. Other columns are not read.
     """
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col(item_column).alias("item"), words(F.col(item_text_column)).alias("item_own")).checkpoint()
-    item_seeds = items.select("item", F.posexplode(seeds(F.col("item_own"))).alias("item_at", "seed")).distinct().checkpoint()
+    under = masks(window, window - least_equal)
+    item_seeds = (
+        items.select("item", F.posexplode(seeds(F.col("item_own"), under)).alias("mask", "own"))
+        .select("item", "mask", F.posexplode("own").alias("item_at", "seed")).distinct().checkpoint()
+    )
     places = (
-        texts.select("doc", F.posexplode(seeds(words(F.col("text")))).alias("at", "seed"))
-        .join(sized(item_seeds), "seed").where("at % 3 = item_at % 3")
-        .select("doc", "item", F.expr("(at - item_at) div 3").cast("int").alias("shift")).distinct().checkpoint()
+        texts.select("doc", F.posexplode(seeds(words(F.col("text")), under)).alias("mask", "own"))
+        .select("doc", "mask", F.posexplode("own").alias("at", "seed")).join(sized(item_seeds), ["mask", "seed"])
+        .select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint()
     )
     laid = (
         texts.withColumnRenamed("doc", "own").join(sized(places), F.col("own").eqNullSafe(F.col("doc")))
