@@ -5,7 +5,7 @@ from tillcast.llm import decontamination
 
 
 def test_finds_passages_with_replaced_words_and_leaves_others(spark):
-    items = [prose(100, 30), prose(101, 14), "too short to find", None, prose(100, 30)]
+    items = [prose(100, 30), prose(101, 14), "only four words long", None, prose(100, 30)]
     benchmark = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(items)], "item_id long, text string, doc_id string")
     a = items[0].split()
     replaced = " ".join("zzz" if k % 7 == 3 else w for k, w in enumerate(a))
@@ -13,7 +13,7 @@ def test_finds_passages_with_replaced_words_and_leaves_others(spark):
     texts = ODD + [prose(1, 50) + " " + items[0].upper().replace(" ", ",\n"), items[1], replaced, heavily, " ".join(a[:6] + a[10:14]),
                    prose(2, 300) + " " + " ".join(a[10:24]) + " " + prose(3, 300), items[2]]
     got = {(r.doc_id - len(ODD), r.item_id, r.equal_words) for r in decontamination.leaks(documents(spark, texts), benchmark).collect()}
-    assert got == {(0, 0, 30), (0, 4, 30), (1, 1, 14), (2, 0, 26), (2, 4, 26), (5, 0, 14), (5, 4, 14)}
+    assert got == {(0, 0, 30), (0, 4, 30), (1, 1, 14), (2, 0, 26), (2, 4, 26), (5, 0, 14), (5, 4, 14), (6, 2, 4)}
 
 
 def test_any_two_replacements_in_a_window_are_found(spark):
@@ -25,6 +25,19 @@ def test_any_two_replacements_in_a_window_are_found(spark):
     assert got == {k: 12 - len(gone) for k, gone in enumerate(pairs)}
 
 
+def test_short_items_are_found(spark):
+    items = [prose(200 + n, n) for n in range(1, 12)] + ["\u4eca\u65e5\u306f\u826f\u3044\u5929\u6c17\u3067\u3059"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts, expected = [], set()
+    for k, item in enumerate(items):
+        own = item.split()
+        for gone in range(-1, len(own)):
+            if gone < 0 or len(own) >= 6:
+                expected.add((len(texts), k, len(own) - (gone >= 0)))
+            texts.append("\u3002".join(["before", *("zzz" if n == gone else w for n, w in enumerate(own)), "after", "before"] * 2))
+    assert {(r.doc_id, r.item_id, r.equal_words) for r in decontamination.leaks(documents(spark, texts), benchmark).collect()} == expected
+
+
 def test_runs_without_python_on_executors(spark, sf_small):
     plan = decontamination.leaked_documents(spark, sf_small)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan

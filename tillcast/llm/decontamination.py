@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillcast.llm.common import sized
@@ -33,6 +35,11 @@ def seeds(own: Column, under: list[list[int]]) -> Column:
     return F.flatten(F.transform(F.array(hashes), lambda h: F.array(*(keys(h, mask) for mask in under))))
 
 
+def replaceable(length: int, window: int, least_equal: int) -> int:
+    """How many of an item's ``length`` words in a row may differ, at the share that holds for a whole window."""
+    return length - math.ceil(length * (least_equal / window))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
           item_text_column: str = "text", window: int = 12, least_equal: int = 10) -> DataFrame:
     """Documents that hold a passage of a benchmark item, but for some replaced words.
@@ -43,21 +50,33 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     share of its words).
 
     Returns distinct (identifier, item, ``equal_words``, ``item_words``), the latter for the
-    best place. Case, punctuation and white space don't matter. Null texts hold no words;
-    items under six words are never found. Rows that share an identifier are checked each
-    and reported together; a missing identifier is reported as null. Other columns are not read.
+    best place. Case, punctuation and white space don't matter. Null texts hold no words.
+    Items of any length are found; at up to five words, ten of twelve leave none to replace.
+    Rows that share an identifier are checked each and reported together; a missing identifier
+    is reported as null. Other columns are not read.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col(item_column).alias("item"), words(F.col(item_text_column)).alias("item_own")).checkpoint()
-    under = masks(window, window - least_equal)
+    # An item shorter than the window has masks of its own length, so texts are hashed under those that some item needs.
+    length = F.least(F.lit(window), F.size("item_own"))
+    lengths = sorted(r.length for r in items.select(length.alias("length")).distinct().collect() if r.length) or [window]
+    needed = {n: masks(n, replaceable(n, window, least_equal)) for n in lengths}
+    under = [list(m) for m in sorted({tuple(m) for own in needed.values() for m in own})]
+    of_length = spark.createDataFrame([(n, under.index(m), replaceable(n, window, least_equal) == 0) for n, own in needed.items() for m in own],
+                                      "length int, mask int, exact boolean")
     item_seeds = (
-        items.select("item", F.posexplode(seeds(F.col("item_own"), under)).alias("mask", "own"))
-        .select("item", "mask", F.posexplode("own").alias("item_at", "seed")).distinct().checkpoint()
+        items.select("item", length.alias("length"), F.posexplode(seeds(F.col("item_own"), under)).alias("mask", "own"))
+        .join(F.broadcast(of_length), ["length", "mask"])
+        .select("item", "length", "mask", "exact", F.posexplode("own").alias("item_at", "seed")).distinct().checkpoint()
     )
+    # Where all words have to agree, one place says as much as all of them.
+    place = F.col("at") - F.col("item_at")
     places = (
         texts.select("doc", F.posexplode(seeds(words(F.col("text")), under)).alias("mask", "own"))
         .select("doc", "mask", F.posexplode("own").alias("at", "seed")).join(sized(item_seeds), ["mask", "seed"])
-        .select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint()
+        .groupBy("doc", "item", "length", F.when(~F.col("exact"), place).alias("apart")).agg(F.min(place).alias("shift"))
+        .select("doc", "item", "shift").checkpoint()
     )
     laid = (
         texts.withColumnRenamed("doc", "own").join(sized(places), F.col("own").eqNullSafe(F.col("doc")))
