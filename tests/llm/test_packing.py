@@ -15,9 +15,8 @@ pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
 
 
 def test_every_token_has_its_place(spark):
-    texts = ODD + [prose(k, 1 + k * k % 900) for k in range(60)] + ["it's 3\u00a0000 \u2028\n\n  caf\u00e9's <|endoftext|>"]
+    texts = ODD + [prose(k, 1 + k * k % 900) for k in range(60)] + ["it's 3\u00a0000 \u2028\n\n  caf\u00e9's <|endoftext|>", "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n<|endoftext"]
     whole = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     capacity = 500
     got = packing.packed(documents(spark, texts), os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), capacity, keep_ids=True).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)

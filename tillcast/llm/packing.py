@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import bisect
 import functools
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -22,10 +23,12 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 @functools.cache
 def tokenizer(ranks_path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a rank file; strings of special tokens are ordinary text."""
+    """Byte-level BPE from a rank file, with the added tokens of the JSON file of the same name beside it."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as whole:
+        added = {t["content"]: t["id"] for t in json.load(whole)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def pieces(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -76,6 +79,7 @@ def packed(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int =
            text_column: str = "text", keep_ids: bool = False) -> DataFrame:
     """Tokenize every document, end it with ``end_id`` and pack all into sequences of ``capacity`` tokens.
 
+    Added tokens of the vocabulary, such as ``<|endoftext|>``, keep their own id inside texts.
     Only documents longer than a sequence are cut. The driver sees nothing but the number
     of pieces of each length; a piece finds its place by its rank within its length, which
     comes from its rank in its input partition and the counts of the partitions before.
@@ -91,7 +95,7 @@ def packed(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int =
     schema = StructType([rows.schema["id"], *(StructField(*x) for x in numbers)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, run, seen = tokenizer(ranks_path).encode_ordinary, TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encode, run, seen = functools.partial(tokenizer(ranks_path).encode, allowed_special="all"), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             found = []
             for row, text in enumerate(batch.column(1)):
