@@ -45,3 +45,17 @@ def test_odd_texts(spark):
     unlabelled = language_id.identified(df, F.lit(False), language_id.piece_model()).collect()
     assert {r.lang_pred for r in unlabelled} == {"und"}
     assert language_id.identified(df.limit(0), F.lit(True), language_id.piece_model()).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(k, f"the cat and the dog number {k % 3000}", "en", None, None) for k in range(6000)]
+    rows += [(k, "der Hund und die Katze", "de", None, None) for k in (6000, 6001)] + [(6002, "le chien et le chat", "fr", None, None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = language_id.identified(df, F.lit(True), language_id.piece_model(), sample_documents=30).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {r[0]: r[2] for r in rows}
+
+
+def test_a_level_shares_out_the_sample():
+    assert language_id.level([1000, 1, 10], 101) == 90
+    assert language_id.level([3, 2], 100) == 3
+    assert language_id.level([], 100) == 0

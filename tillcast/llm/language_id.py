@@ -92,13 +92,31 @@ class Lattice:
         return np.stack([np.bincount(self.piece, used[:, k], self.size) for k in range(chance.shape[1])], axis=1)
 
 
+def level(counts: list[int], total: int) -> float:
+    """The most that each may give, so that all together give ``total`` if they have as much."""
+    for done, count in enumerate(sorted(counts)):
+        each = total / (len(counts) - done)
+        if count > each:
+            return each
+        total -= count
+    return max(counts, default=0)
+
+
 def learned(docs: DataFrame, model_path: str, text_column: str, lang_column: str, sample_documents: int, rounds: int) -> tuple[list[str], np.ndarray]:
     """Languages, and the chance of each piece in each of them, by expectation maximisation.
 
-    Fitted on a random sample of about ``sample_documents`` labelled rows.
+    Fitted on about ``sample_documents`` distinct labelled texts. Every language gives the same
+    number, or all it has if these are fewer, and one at least.
     """
-    known = docs.where(F.col(lang_column).isNotNull()).select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
-    some = known.where(F.pmod(F.xxhash64("lang", "text"), F.lit(1_000_000)) < int(1e6 * min(1, sample_documents / max(1, known.count()))))
+    spark = docs.sparkSession
+    known = docs.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("lang", "text"))
+    found = known.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"), F.min("draw").alias("least")).collect()
+    each = level([r.n for r in found], sample_documents)
+    # Hashes are spread evenly over all 64-bit numbers; the smallest is always drawn.
+    last = [(r.lang, max(r.least, min((1 << 63) - 1, int(each / max(1, r.n) * (1 << 64)) - (1 << 63)))) for r in found]
+    some = known.join(F.broadcast(spark.createDataFrame(last, "lang string, last long")), "lang").where(
+        "draw <= last").select("lang", "text").distinct()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
