@@ -51,3 +51,16 @@ def test_no_training_rows_and_empty_table(spark):
     docs = documents(spark, ODD)
     assert {r.n_known for r in class_lm.text_scores(docs, F.lit(False)).collect()} == {0}
     assert class_lm.text_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_rare_words_get_the_class_of_their_neighbours(spark):
+    pick = np.random.default_rng(5)
+    texts = []
+    for k in range(400):
+        own = [f"{'ab'[k % 2]}{n}" for n in pick.integers(0, 6, 21)]
+        own[10] = f"rare{k % 2}{k // 2 % 40}"
+        texts.append(" ".join(own))
+    held = [f"{x}1 rare{n}7 {x}2" for x in "ab" for n in (0, 1)]
+    got = class_lm.text_scores(documents(spark, texts + held), F.col("doc_id") < len(texts), most_words=13, classes=4).collect()
+    a0, a1, b0, b1 = (r.score for r in sorted(got, key=lambda r: r.doc_id)[len(texts):])
+    assert a0 > a1 + 0.5 and b1 > b0 + 0.5

@@ -7,7 +7,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tillcast.llm.common import fold, stored, utf8
 
@@ -69,11 +71,12 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
 
     Tokens are words between white space with A-Z in lower case, then one end. The
     ``most_words`` most frequent words are clustered: each round counts, over all training
-    texts, the classes next to every word and moves it to the best one. All other words share
-    a class. A token's probability is that of its class after the last clustered word's,
-    times that of the word within the class, mixed with ``1 - class_share`` of its add-one
-    unigram probability. Rare words are only looked up where they are needed, by a join on
-    the word, and only the counts of frequent words reach the driver.
+    texts, the classes next to every word and moves it to the best one. Every other word then
+    gets the class that is likeliest by its clustered neighbours. A token's probability is that
+    of its class after the last word's, times that of the word within the class, mixed with
+    ``1 - class_share`` of its add-one unigram probability. Words that are new or have no
+    clustered neighbour share a class of their own. Rare words are joined where they are
+    needed, and only the counts of frequent words reach the driver.
 
     Returns per row: the identifier, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (the add-one unigram model alone) and ``score``. Null
@@ -142,56 +145,90 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
     for _ in range(rounds if other else 0):
         group[:-1] = exchanged(group[:-1], *contexts(group), classes)
 
-    # From the class of the last clustered word (or the text's start) to the next token's; the last column is the class of all other words.
-    def steps(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own = np.where(ids < other, group[np.minimum(ids, other)], classes)
-        at = np.where(ids < other, np.arange(len(ids)), -1)
-        last = np.append(-1, np.maximum.accumulate(at)[:-1])
+    def before(own: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The class of the last word with a class before each token; the text's start has the number ``classes``."""
+        last = np.append(-1, np.maximum.accumulate(np.where(own < classes, np.arange(len(own)), -1))[:-1])
         begin = np.append(0, ends[:-1])
-        last = np.where(last >= np.repeat(begin, np.diff(np.append(0, ends))), last, -1)
-        return np.where(last >= 0, own[last], classes), own
+        return np.where(last >= np.repeat(begin, ends - begin), own[last], classes)
 
     def moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((classes + 1) ** 2, np.int64)
         for batch in (b for b in batches if len(b)):
-            own = batch.column(0).to_pylist()
-            before, after = steps(np.frombuffer(b"".join(own), "<u2").astype(np.int64), np.cumsum([len(x) // 2 for x in own]))
-            total += np.bincount(before * (classes + 1) + after, minlength=len(total))
+            texts = batch.column(0).to_pylist()
+            own = np.append(group[:-1], classes)[np.frombuffer(b"".join(texts), "<u2")]
+            total += np.bincount(before(own, np.cumsum([len(x) // 2 for x in texts])) * (classes + 1) + own, minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["step", "n"])
 
     seen = rows.where("train").select("ids").mapInArrow(moved, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toPandas()
     change = np.full((classes + 1) ** 2, 0.1)
     change[seen.step.to_numpy(int)] += seen.n
-    change = change.reshape(classes + 1, -1)
+    change = change.reshape(classes + 1, -1)[:, :classes]
     change /= change.sum(axis=1, keepdims=True)
-    in_class = amount / np.bincount(group[:-1], amount, classes)[group[:-1]] if other else np.zeros(0)
-    # A rare word's probability has the factor (its count + 1) in both models, so it is left out here and joined later.
-    rare_share = 1 / ((tokens - amount.sum()) + (distinct - other) + 1)
+    size = np.bincount(group[:-1], amount, classes) if other else np.zeros(classes)
+    # How much likelier each class becomes by a neighbour's class: those before, then those after.
+    likelier = np.log(np.concatenate([change[:-1], (change[:-1] / np.maximum(size, 1)[:, None]).T]))
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = number.value.get(END, other)
+        for batch in (b for b in batches if len(b)):
+            ids = np.concatenate([[end], np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2").astype(np.int64), [other]])
+            at = np.flatnonzero(ids[1:-1] == other) + 1
+            word = batch.column(1).flatten()
+            for near, side in ((group[ids[at - 1]], 0), (group[ids[at + 1]], classes)):
+                fine = np.flatnonzero(near >= 0)
+                yield pa.RecordBatch.from_arrays([word.take(pa.array(fine)), pa.array((near[fine] + side).astype(np.int32))], ["word", "near"])
+
+    def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if len(b)):
+            begin = np.append(0, np.cumsum(pc.list_value_length(batch.column(1)).to_numpy())[:-1])
+            near, n = (c.to_numpy() for c in batch.column(1).flatten().flatten())
+            best = np.add.reduceat(likelier[near] * n[:, None], begin).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best.astype(np.int32))], ["word", "class"])
+
+    # A word that isn't clustered is rare, so its neighbours fit in one task.
+    placed = (
+        rows.where("train").select("ids", "rare").mapInArrow(neighbours, "word binary, near int").repartition("word")
+        .groupBy("word", "near").agg(F.count("*").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"))
+        .mapInArrow(likeliest, "word binary, class int")
+    )
+    known = stored(counts.join(placed, "word", "left"))
+    kinds, left = distinct - other, tokens - int(amount.sum())
+    for r in known.where("class IS NOT NULL").groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
+        size[r["class"]] += r.n
+        kinds, left = kinds - r.kinds, left - r.n
+    # The last class is for words that are new or have no clustered neighbour.
+    new = (left + 1) / (tokens + 1)
+    change = np.column_stack([change * (1 - new), np.full(classes + 1, new)])
+    in_class = np.append(amount / size[group[:-1]] if other else [], 1 / (left + kinds + 1))
     unseen = 1 / (tokens + distinct + 1)
-    within = np.append(in_class, rare_share)
     plain = np.append((amount + 1) * unseen, unseen)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if len(b)):
-            own = batch.column(2).to_pylist()
-            ids, ends = np.frombuffer(b"".join(own), "<u2").astype(np.int64), np.cumsum([len(x) // 2 for x in own], dtype=np.int64)
-            before, after = steps(ids, ends)
+            texts = batch.column(2).to_pylist()
+            ids, ends = np.frombuffer(b"".join(texts), "<u2").astype(np.int64), np.cumsum([len(x) // 2 for x in texts], dtype=np.int64)
             begin = np.append(0, ends[:-1])
-            score = np.log10(class_share * change[before, after] * within[ids] + (1 - class_share) * plain[ids])
+            own, within, alone, seen = np.append(group[:-1], classes)[ids], in_class[ids], plain[ids], (ids < other).astype(np.int64)
+            # Rare words are numbered within their text.
+            rare = np.flatnonzero(ids == other)
+            many = pc.fill_null(pc.list_value_length(batch.column(3)), 0).to_numpy()
+            nth, kind, n = (c.to_numpy() for c in batch.column(3).flatten().flatten())
+            at = rare[np.repeat(np.searchsorted(rare, begin), many) + nth]
+            own[at], seen[at], alone[at] = kind, 1, (n + 1) * unseen
+            within[at] = np.where(kind < classes, n / np.append(size, 1)[kind], (n + 1) * in_class[-1])
+            score = np.log10(class_share * change[before(own, ends), own] * within + (1 - class_share) * alone)
             total = lambda values: pa.array(np.add.reduceat(values, begin))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(ends - begin), total((ids < other).astype(np.int64)), total(np.log10(plain[ids])), total(score)],
-                ["id", "row", "n_tokens", "known", "base", "total"])
+                [batch.column(0), pa.array(ends - begin), total(seen), pa.array(np.full(len(batch), tokens)), total(np.log10(alone)), total(score)],
+                [id_column, *results])
 
-    sums = rows.select("id", "row", "ids").mapInArrow(summed, f"id {kind}, row long, n_tokens long, known long, base double, total double")
-    rare = (
-        rows.select("row", F.explode("rare").alias("word")).join(counts, "word")
-        .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
+    spots = (
+        rows.select("row", F.posexplode("rare").alias("nth", "word")).join(known, "word")
+        .groupBy("row").agg(F.collect_list(F.struct("nth", F.coalesce("class", F.lit(classes)).alias("class"), "n")).alias("spots"))
     )
-    gain = F.coalesce("gain", F.lit(0.0))
-    return sums.join(rare, "row", "left").select(
-        F.col("id").alias(id_column), "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + gain).alias("base_score"), (F.col("total") + gain).alias("score"))
+    results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    schema = StructType([StructField(id_column, texts.schema["id"].dataType), *(StructField(n, DoubleType() if "score" in n else LongType()) for n in results)])
+    return rows.join(spots, "row", "left").select("id", "row", "ids", "spots").mapInArrow(summed, schema)
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
