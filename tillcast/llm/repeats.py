@@ -1,4 +1,4 @@
-"""Long repeated passages, found by sorting text windows digit by digit and removed byte by byte."""
+"""Long repeated passages, found by grouping text windows by content hashes and removed byte by byte."""
 
 from __future__ import annotations
 
@@ -73,13 +73,13 @@ def table_of(rows: list[tuple]) -> pa.RecordBatch:
 def without_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", keep_bytes: bool = False) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which starts anywhere else too.
 
-    This orders all suffixes of all texts by their first ``length`` bytes, as far as it takes
-    to see which of them are equal. A suffix belongs to the anchor in its window, and
-    neighbours with the same anchor form a cell. Each pass groups the cells by a hash of the
+    Nothing is sorted: windows of ``length`` bytes are grouped by hashes of their content. A
+    window belongs to the anchor in it, its eight bytes with the smallest hash, and neighbours
+    with the same anchor form a cell. Each pass groups the cells by a hash of the
     bytes that their windows share. A cell alone in its group has no repeats. Cells with equal
     bytes throughout consist of repeats, and one of them stands for all from then on. What is
     left, mostly the ends of repeated passages, is cut into smaller cells for the next pass,
-    down to single windows. So few of the suffixes are ever moved, and a passage that a third
+    down to single windows. So few of the windows are ever moved, and a passage that a third
     of all documents share is counted before the shuffle, not gathered.
 
     Texts are UTF-8 bytes; strings never cross documents, overlap counts, and all is judged on
