@@ -115,3 +115,11 @@ def test_lost_totals_are_restored(spark, sf_small, tmp_path):
     got = spark.read.parquet(f"{tmp_path}/new")
     assert got.agg(F.sum("sales")).first()[0] == table.distinct().count()
     assert got.count() == table.select("shop_id", "date_block_num").distinct().count()
+
+
+def test_sales_table_is_a_file_or_a_folder(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    sales = spark.read.parquet(os.path.join(sf_small, "sales_daily.parquet"))
+    sales.repartition(3).write.parquet(os.path.join(root, "sales_daily.parquet"))
+    of_folder, of_file = (ss.stream_daily_totals(spark, r) for r in (root, sf_small))
+    assert of_file.count() > 0 and of_folder.exceptAll(of_file).count() == 0 and of_file.exceptAll(of_folder).count() == 0

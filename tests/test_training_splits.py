@@ -12,7 +12,7 @@ from tillcast.plans.evaluation import error_report
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_splits_learn_from_training_months(spark, data_root, scale):
     root = os.path.join(data_root, scale)
-    assert_same(spark_frame(modeling.build_training_splits(spark, root)), duck_frame(modeling.TRAINING_SPLITS_SQL, root))
+    assert_same(spark_frame(modeling.build_training_splits(spark, root)), duck_frame(modeling.BUILD_TRAINING_SPLITS_SQL, root))
 
 
 def test_error_report_groups(spark):

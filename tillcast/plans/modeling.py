@@ -120,7 +120,7 @@ def training_splits(spark: SparkSession, root: str, val_block: int = 24) -> tupl
     return out, {"fences": fences, "shop_stats": shops, "brand_stats": brands}
 
 
-TRAINING_SPLITS_SQL = f"""
+BUILD_TRAINING_SPLITS_SQL = f"""
 WITH f AS ({feat.features_sql("date_block_num < 24")}),
 s AS (SELECT shop_id, COUNT(DISTINCT item_id) AS unique_items_per_shop,
              COALESCE(SUM(item_cnt_day), 0.0) AS total_sales_per_shop

@@ -154,10 +154,15 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def _sales_table(root: str) -> str:
+    """The sales table as a path pattern: a stream accepts a single file only by pattern, and a folder either way."""
+    return f"{root}/sales_daily.parque[t]"
+
+
 def load_sales_increment(spark: SparkSession, root: str) -> DataFrame:
     """Stream the sales table into a block-partitioned table without repeated deliveries."""
     run = _run_folder(spark, "sales-increment")
-    query = load_increment(spark, f"{root}/sales_daily.parquet", os.path.join(run, "table"), os.path.join(run, "checkpoint"), pattern="*.parquet")
+    query = load_increment(spark, _sales_table(root), os.path.join(run, "table"), os.path.join(run, "checkpoint"), pattern="*.parquet")
     query.awaitTermination()
     cols = [RENAMED.get(f.name, f.name) for f in SALES_DAILY.fields]
     return spark.read.parquet(os.path.join(run, "table")).select(*cols)
@@ -166,7 +171,7 @@ def load_sales_increment(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running units, rows and late rows per sale date, from the sales table read as a stream."""
     run = _run_folder(spark, "daily-totals")
-    query = daily_totals(spark, f"{root}/sales_daily.parquet", os.path.join(run, "table"), os.path.join(run, "checkpoint"), pattern="*.parquet")
+    query = daily_totals(spark, _sales_table(root), os.path.join(run, "table"), os.path.join(run, "checkpoint"), pattern="*.parquet")
     query.awaitTermination()
     return spark.read.parquet(os.path.join(run, "table"))
 
@@ -174,7 +179,7 @@ def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 def stream_shop_month_totals(spark: SparkSession, root: str) -> DataFrame:
     """Units and distinct lines per shop and month block, maintained from the sales stream."""
     run = _run_folder(spark, "shop-month-totals")
-    query = shop_month_totals(spark, f"{root}/sales_daily.parquet", os.path.join(run, "table"), os.path.join(run, "checkpoint"), pattern="*.parquet")
+    query = shop_month_totals(spark, _sales_table(root), os.path.join(run, "table"), os.path.join(run, "checkpoint"), pattern="*.parquet")
     query.awaitTermination()
     return spark.read.parquet(os.path.join(run, "table")).select("shop_id", "date_block_num", "units", "sales")
 
