@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["sales_daily", "stock_balance", "item_catalog", "catalog_feed", "forecast_requests", "documents", "pages"]
+TABLES = ["sales_daily", "stock_balance", "item_catalog", "catalog_feed", "forecast_requests", "documents", "embeddings", "pages"]
 
 
 def duck_frame(sql: str, root: str, **derived: pd.DataFrame) -> pd.DataFrame:
