@@ -18,7 +18,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, functions as F
 
 from tillcast.ml.settings import ModelSettings, min_info_gain
-from tillcast.ml.training import FEATURES_COL, require_columns
+from tillcast.ml.training import FEATURES_COL, require_columns, smallest_leaf_share
 from tillcast.session import cut_lineage
 
 CURVE = "round int, train_rmse double, val_rmse double"
@@ -48,13 +48,13 @@ def prepared(rows: DataFrame, features: Sequence[str], label: str, part: str) ->
     return vectors.drop(*(f"_x_{c}" for c in features)).withColumns({"prediction": F.lit(0.0), "best_prediction": F.lit(0.0)})
 
 
-def one_tree(s: ModelSettings, round_: int, weight: str | None) -> RandomForestRegressor:
+def one_tree(s: ModelSettings, round_: int, weight: str | None, leaf_share: float) -> RandomForestRegressor:
     """The estimator of a round's tree, drawn with the seed that boosting gives to this round."""
     tree = RandomForestRegressor(
         featuresCol=FEATURES_COL, labelCol="_left", predictionCol="_step", numTrees=1, bootstrap=False, maxDepth=s.max_depth,
         minInstancesPerNode=s.min_leaf_rows, subsamplingRate=s.subsample, minInfoGain=min_info_gain(s), maxBins=s.max_bins,
         featureSubsetStrategy="all" if s.feature_fraction >= 1 else repr(s.feature_fraction), seed=s.seed + round_ - 1, maxMemoryInMB=1024)
-    return tree.setWeightCol(weight) if weight else tree
+    return tree.setWeightCol(weight).setMinInstancesPerNode(1).setMinWeightFractionPerNode(leaf_share) if weight else tree
 
 
 def boost(rows: DataFrame, features: Sequence[str], label: str, settings: ModelSettings, part: str = "part", patience: int | None = None,
@@ -78,6 +78,7 @@ def boost(rows: DataFrame, features: Sequence[str], label: str, settings: ModelS
     table = spark.read.parquet(os.path.join(folder, f"rows-{saved}")) if saved else cut_lineage(prepared(rows, features, label, part))
     amount = F.col(weight) if weight else F.lit(1.0)
     square = amount * (F.col(label) - F.col("prediction")) ** 2
+    leaf_share = smallest_leaf_share(table.where(F.col(part) == "train"), settings, weight) if weight else 0.0
     held = None
 
     def error(name: str) -> F.Column:
@@ -89,7 +90,7 @@ def boost(rows: DataFrame, features: Sequence[str], label: str, settings: ModelS
             break
         first = round_ == 1
         left = F.col(label).cast("double") if first else 2 * (F.col(label) - F.col("prediction"))
-        tree = one_tree(settings, round_, weight).fit(table.where(F.col(part) == "train").withColumn("_left", left))
+        tree = one_tree(settings, round_, weight, leaf_share).fit(table.where(F.col(part) == "train").withColumn("_left", left))
         if curve and best_so_far(curve) == round_ - 1:
             table = table.withColumn("best_prediction", F.col("prediction"))
         step = F.col("_step") * (1.0 if first else settings.learning_rate)

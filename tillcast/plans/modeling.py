@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import clip, epoch_nanos
 from tillcast.ml import training as tr
+from tillcast.ml.boosting import boost
 from tillcast.ml.settings import (
     DEFAULT, PRESETS, TUNED, ModelSettings, draw_settings,
 )
@@ -273,34 +274,34 @@ def tune_model(spark: SparkSession, root: str, trials: int = 100, seed: int = 42
 
 # ---------------------------------------------------------------- backtest and curves
 
-def backtest(f: DataFrame, settings: ModelSettings, test_block: int = 25) -> dict:
-    train = f.where(F.col("date_block_num") < test_block)
-    test = f.where(F.col("date_block_num") == test_block)
-    cols = FEATURES + GROUP_STATS
-    train_x, test_x = with_group_stats(train, train), with_group_stats(test, train)
-    model = tr.fit(train_x, cols, LABEL, settings)
-    m = tr.metrics(model.score(test_x), LABEL)
+def backtest(f: DataFrame, settings: ModelSettings, test_block: int = 25, folder: str | None = None) -> dict:
+    """Errors on ``test_block`` of a fit on earlier blocks; with a ``folder``, a stopped fit is resumed from it."""
+    train, test = f.where(F.col("date_block_num") < test_block), f.where(F.col("date_block_num") == test_block)
+    rows = with_group_stats(f.where(F.col("date_block_num") <= test_block), train)
+    part = F.when(F.col("date_block_num") < test_block, "train").otherwise("test")
+    scored = boost(rows.withColumn("part", part), FEATURES + GROUP_STATS, LABEL, settings, folder=folder).rows.where("part = 'test'")
+    m = tr.metrics(scored, LABEL)
     naive = tr.metrics(test.withColumn("prediction", F.col("lag_1_months")), LABEL)
     return {"n_train": train.where(F.col(LABEL).isNotNull()).count(), "n_test": m["n"], "rmse": m["rmse"],
             "mae": m["mae"], "naive_rmse": naive["rmse"]}
 
 
 def backtest_last_month(spark: SparkSession, root: str,
-                        settings: ModelSettings = TUNED) -> DataFrame:
+                        settings: ModelSettings = TUNED, folder: str | None = None) -> DataFrame:
     """Tuned settings trained before block 25 with train-only shop and brand statistics; scored on 25."""
-    row = backtest(feature_table(spark, root), settings)
+    row = backtest(feature_table(spark, root), settings, folder=folder)
     return _frame(spark, [row], "n_train bigint, n_test bigint, rmse double, mae double, naive_rmse double")
 
 
-def curve(f: DataFrame, rounds: int) -> list[tuple[int, float, float]]:
-    train, val = f.where(F.col("date_block_num") < 24), f.where(F.col("date_block_num") == 24)
-    model = tr.fit(train, FEATURES, LABEL, TUNED.replace(rounds=rounds))
-    return tr.learning_curve(model, train, val)
+def validated_on_month(f: DataFrame, settings: ModelSettings, block: int = 24, patience: int | None = None, folder: str | None = None):
+    """Boost on the blocks before ``block`` and measure every round on it."""
+    part = F.when(F.col("date_block_num") < block, "train").otherwise("validation")
+    return boost(f.where(F.col("date_block_num") <= block).withColumn("part", part), FEATURES, LABEL, settings, patience=patience, folder=folder)
 
 
-def learning_curve(spark: SparkSession, root: str, rounds: int = 1000) -> DataFrame:
+def learning_curve(spark: SparkSession, root: str, rounds: int = 1000, folder: str | None = None) -> DataFrame:
     """Training and validation RMSE after each boosting round (train before 24, validate on 24)."""
-    points = curve(feature_table(spark, root), rounds)
+    points = validated_on_month(feature_table(spark, root), TUNED.replace(rounds=rounds), folder=folder).curve
     return _frame(spark, [{"round": r, "train_rmse": a, "val_rmse": b} for r, a, b in points],
                   "round int, train_rmse double, val_rmse double")
 
@@ -316,19 +317,69 @@ def patience_stop(val: list[float], patience: int = 50) -> tuple[int, int]:
     return best, len(val)
 
 
-def early_stopping(spark: SparkSession, root: str, rounds: int = 1000, patience: int = 50) -> DataFrame:
-    """Best round under a patience rule on the learning curve, and the validation RMSE of a refit."""
-    f = feature_table(spark, root)
-    points = curve(f, rounds)
-    val = [p[2] for p in points]
+def stopped_fit(f: DataFrame, settings: ModelSettings, patience: int, folder: str | None = None) -> dict:
+    """Where a fit on the blocks before 24 ended itself, and its best round.
+
+    A refit with the best number of rounds and the same seed grows the same trees, so its
+    error is that of the predictions kept at the best round.
+    """
+    run = validated_on_month(f, settings, patience=patience, folder=folder)
+    val = [v for _, _, v in run.curve]
     best, stopped = patience_stop(val, patience)
-    train, valid = f.where(F.col("date_block_num") < 24), f.where(F.col("date_block_num") == 24)
-    settings = TUNED.replace(rounds=rounds).replace(rounds=best)
-    refit = tr.fit(train, FEATURES, LABEL, settings)
-    return _frame(spark, [{"rounds_run": len(points), "best_round": best, "stopped_round": stopped,
-                           "best_val_rmse": val[best - 1],
-                           "refit_val_rmse": tr.metrics(refit.score(valid), LABEL)["rmse"]}],
-                  "rounds_run int, best_round int, stopped_round int, best_val_rmse double, refit_val_rmse double")
+    refit = tr.metrics(run.rows.where("part = 'validation'"), LABEL, "best_prediction")["rmse"]
+    return {"rounds_run": len(val), "best_round": best, "stopped_round": stopped, "best_val_rmse": val[best - 1], "refit_val_rmse": refit}
+
+
+def early_stopping(spark: SparkSession, root: str, rounds: int = 1000, patience: int = 50, folder: str | None = None) -> DataFrame:
+    """The fit that ends itself after ``patience`` rounds without a better validation RMSE, and its best round."""
+    row = stopped_fit(feature_table(spark, root), TUNED.replace(rounds=rounds), patience, folder)
+    return _frame(spark, [row], "rounds_run int, best_round int, stopped_round int, best_val_rmse double, refit_val_rmse double")
+
+
+# ---------------------------------------------------------------- search on whole months
+
+MONTH_TRIALS_SCHEMA = ("trial int, fold int, max_depth int, learning_rate double, rounds int, min_leaf_rows int, subsample double, "
+                       "feature_fraction double, min_split_gain double, max_bins int, train_rows bigint, val_rows bigint, "
+                       "best_round int, val_rmse double, cv_rmse double, is_best boolean, test_rmse double")
+
+
+def search_by_month(f: DataFrame, drawn: list[ModelSettings], features: list[str] = FEATURES, label: str = LABEL, patience: int = 50,
+                    folds=splits.month_folds(7, 6, 3), test_block: int = 25, workers: int = 4, folder: str | None = None) -> list[dict]:
+    """Score settings on folds of whole months, ending each fit when validation stalls; test the best on ``test_block``.
+
+    With a ``folder``, every fit keeps its progress there, so that a stopped search goes on where it was.
+    """
+    block = F.col("date_block_num")
+    known = f.where(F.col(label).isNotNull())
+    sizes = {r[0]: r[1] for r in known.groupBy("date_block_num").count().collect()}
+    kept = lambda name: os.path.join(folder, name) if folder else None
+
+    def score(task: tuple[int, tuple[int, int, int]]) -> dict:
+        trial, (fold, start, end) = task
+        rows = known.where(block < end).withColumn("part", F.when(block < start, "train").otherwise("validation"))
+        run = boost(rows, features, label, drawn[trial], patience=patience, folder=kept(f"trial-{trial}-fold-{fold}"))
+        return {"trial": trial, "fold": fold, "best_round": run.best_round, "val_rmse": run.curve[run.best_round - 1][2],
+                "train_rows": sum(n for b, n in sizes.items() if b < start), "val_rows": sum(n for b, n in sizes.items() if start <= b < end)}
+
+    # Fits are independent; a few run side by side to keep the cluster busy.
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        scored = list(pool.map(score, [(t, fold) for t in range(len(drawn)) for fold in folds]))
+    of_trial = lambda t, c: float(np.mean([r[c] for r in scored if r["trial"] == t]))
+    mean = [of_trial(t, "val_rmse") for t in range(len(drawn))]
+    best = mean.index(min(mean))
+    rounds = max(1, round(of_trial(best, "best_round")))
+    rows = known.where(block <= test_block).withColumn("part", F.when(block < test_block, "train").otherwise("test"))
+    final = boost(rows, features, label, drawn[best].replace(rounds=rounds), folder=kept("best")).rows
+    test_rmse = tr.metrics(final.where("part = 'test'"), label)["rmse"]
+    return [{**{c: getattr(drawn[r["trial"]], c) for c in SETTINGS_FIELDS}, **r, "cv_rmse": mean[r["trial"]], "is_best": r["trial"] == best,
+             "test_rmse": test_rmse if r["trial"] == best else None} for r in scored]
+
+
+def select_model_by_month(spark: SparkSession, root: str, trials: int = 100, seed: int = 42, folder: str | None = None) -> DataFrame:
+    """Random search over tree settings on folds of whole months; one row per trial and fold."""
+    rng = np.random.default_rng(seed)
+    rows = search_by_month(feature_table(spark, root), [draw_settings(rng, seed) for _ in range(trials)], folder=folder)
+    return _frame(spark, rows, MONTH_TRIALS_SCHEMA)
 
 
 # ---------------------------------------------------------------- reports
@@ -438,20 +489,40 @@ def request_features(requests: DataFrame, monthly: DataFrame, block: int = 26) -
         "month_of_year", (F.pmod(F.col("date_block_num"), F.lit(12)) + 1).cast("double"))
 
 
-def forecast_month(spark: SparkSession, root: str,
-                   settings: ModelSettings = TUNED) -> DataFrame:
+def forecast_march(spark: SparkSession, root: str,
+                   settings: ModelSettings = TUNED, folder: str | None = None) -> DataFrame:
+    """March 2020 units per request from a monthly model on all history, clipped to [0, 20].
+
+    With a ``folder``, a stopped fit is resumed from it.
+    """
     sales = read_sales(spark, root)
-    train = cut_lineage(monthly_training(sales))
-    model = tr.fit(train, MONTHLY_FEATURES, "units", settings)
+    train = tr.condensed(monthly_training(sales), MONTHLY_FEATURES, "units").withColumn("part", F.lit("train"))
     monthly = agg.units_by(sales, ["shop_id", "item_id", "date_block_num"], with_rows=False)
-    req = request_features(read_requests(spark, root), monthly)
-    return model.score(req).select("ID", clip("prediction", 0.0, 20.0).alias("item_cnt_month"))
+    requests = request_features(read_requests(spark, root), monthly).select("ID", *MONTHLY_FEATURES, F.lit("request").alias("part"))
+    run = boost(train.unionByName(requests, allowMissingColumns=True), MONTHLY_FEATURES, "units", settings, folder=folder, weight="rows")
+    return run.rows.where("part = 'request'").select("ID", clip("prediction", 0.0, 20.0).alias("item_cnt_month"))
 
 
-def forecast_march(spark: SparkSession, root: str,
-                   settings: ModelSettings = TUNED) -> DataFrame:
-    """March 2020 units per request from a monthly model on all history, clipped to [0, 20]."""
-    return forecast_month(spark, root, settings)
+def forecast_track_record(spark: SparkSession, root: str) -> DataFrame:
+    """How the monthly forecast would have done in blocks 6 to 25, refitted for every four of them.
+
+    Each fold fits on all whole months before its own; ``naive_rmse`` is that of repeating the month before.
+    """
+    block = F.col("date_block_num")
+    grid = cut_lineage(monthly_training(read_sales(spark, root)).select("date_block_num", "units", *MONTHLY_FEATURES))
+    sizes = {r[0]: r[1] for r in grid.groupBy("date_block_num").count().collect()}
+    scored = None
+    for fold, start, end in splits.month_folds(6, 4, 5):
+        model = tr.fit(tr.condensed(grid.where(block < start), MONTHLY_FEATURES, "units"), MONTHLY_FEATURES, "units", DEFAULT, weight="rows")
+        own = model.score(grid.where((block >= start) & (block < end))).select(
+            F.lit(fold).alias("fold"), "date_block_num", F.lit(sum(n for b, n in sizes.items() if b < start)).cast("long").alias("train_rows"),
+            "units", "lag_1", clip("prediction", 0.0, 20.0).alias("forecast"))
+        scored = own if scored is None else scored.union(own)
+    miss, naive = F.col("units") - F.col("forecast"), F.col("units") - F.col("lag_1")
+    return scored.groupBy("fold", "date_block_num", "train_rows").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("units").alias("units"), F.sum("forecast").alias("forecast_units"),
+        F.sqrt(F.avg(miss * miss)).alias("rmse"), F.avg(F.abs(miss)).alias("mae"), F.sqrt(F.avg(naive * naive)).alias("naive_rmse"),
+    ).select("fold", "date_block_num", "train_rows", "n", "units", "forecast_units", "rmse", "mae", "naive_rmse")
 
 
 def forecast_holdout_check(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT, tolerance: float = 1.05) -> DataFrame:
@@ -520,9 +591,14 @@ def main(argv=None) -> None:
         "fit_regressor": lambda s, a: fit_regressor(s, a.input, model_path=os.path.join(a.output, "model")),
         "compare_models": lambda s, a: compare_models(s, a.input),
         "baseline_model_report": lambda s, a: baseline_model_report(s, a.input),
-        "backtest_last_month": lambda s, a: backtest_last_month(s, a.input, settings=load_settings(a.settings)),
+        "backtest_last_month": lambda s, a: backtest_last_month(
+            s, a.input, settings=load_settings(a.settings), folder=a.progress),
         "tune_model": lambda s, a: tune_model(s, a.input, trials=a.trials),
-        "forecast_march": lambda s, a: forecast_march(s, a.input, settings=load_settings(a.settings)),
+        "select_model_by_month": lambda s, a: select_model_by_month(s, a.input, trials=a.trials, folder=a.progress),
+        "learning_curve": lambda s, a: learning_curve(s, a.input, folder=a.progress),
+        "early_stopping": lambda s, a: early_stopping(s, a.input, folder=a.progress),
+        "forecast_track_record": lambda s, a: forecast_track_record(s, a.input),
+        "forecast_march": lambda s, a: forecast_march(s, a.input, settings=load_settings(a.settings), folder=a.progress),
         "forecast_constant_features": lambda s, a: forecast_constant_features(
             s, a.input, settings=load_settings(a.settings)),
     }
@@ -532,19 +608,22 @@ def main(argv=None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--trials", type=int, default=100)
     parser.add_argument("--settings", default=None, help="best_settings.json kept by tune_model")
+    parser.add_argument("--progress", default=None, help="shared folder that keeps a long fit's progress; the same folder resumes it")
     args = parser.parse_args(argv)
     from tillcast.session import get_session
 
     spark = get_session(f"tillcast-{args.job}")
     result = jobs[args.job](spark, args)
-    if args.job.startswith("forecast"):
+    if args.job in ("forecast_march", "forecast_constant_features"):
         write_forecast(result, os.path.join(args.output, args.job))
     else:
         result.write.mode("overwrite").parquet(os.path.join(args.output, args.job))
-        if args.job == "tune_model":
+        if args.job in ("tune_model", "select_model_by_month"):
             # Kept for the backtest and forecast jobs (--settings). Read back, so that the search doesn't run again.
-            trials = spark.read.parquet(os.path.join(args.output, args.job))
-            trials.where("is_best").coalesce(1).write.mode("overwrite").json(os.path.join(args.output, "best_settings.json"))
+            best = spark.read.parquet(os.path.join(args.output, args.job)).where("is_best")
+            if args.job == "select_model_by_month":
+                best = best.groupBy(*(c for c in SETTINGS_FIELDS if c != "rounds")).agg(F.round(F.avg("best_round")).cast("int").alias("rounds"))
+            best.coalesce(1).write.mode("overwrite").json(os.path.join(args.output, "best_settings.json"))
     print(json.dumps({"job": args.job, "output": args.output}))
 
 
