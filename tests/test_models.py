@@ -42,6 +42,8 @@ def test_model_beats_mean_and_ranks_signal(planted):
     assert gains["promo"] > gains["noise"]
     splits = tr.split_counts(model)
     assert sum(splits.values()) == tr.internal_nodes(model)
+    printed = model.gbt.toDebugString
+    assert splits == {f: printed.count(f"If (feature {i} ") for i, f in enumerate(FEATURES)}
 
 
 def test_ablation_loses_accuracy_without_promo(planted):
