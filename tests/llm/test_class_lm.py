@@ -53,6 +53,12 @@ def test_no_training_rows_and_empty_table(spark):
     assert class_lm.text_scores(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    docs = documents(spark, ODD + [prose(k, 60) for k in range(60)])
+    few, many = ({r.doc_id: r.score for r in class_lm.text_scores(docs.repartition(n), F.col("doc_id") % 3 != 0, most_words=300, classes=4).collect()} for n in (2, 9))
+    assert all(math.isclose(few[k], many[k], rel_tol=1e-9) for k in few)
+
+
 def test_rare_words_get_the_class_of_their_neighbours(spark):
     pick = np.random.default_rng(5)
     texts = []

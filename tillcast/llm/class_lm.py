@@ -65,7 +65,7 @@ def exchanged(group: np.ndarray, before: np.ndarray, after: np.ndarray, classes:
     return group
 
 
-def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text", most_words: int = 32_000,
+def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text", most_words: int = 65_000,
                 classes: int = 32, rounds: int = 4, class_share: float = 0.95) -> DataFrame:
     """Log10 probability of every text under a model learned from the rows that ``train`` selects.
 
@@ -104,28 +104,33 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
     number = spark.sparkContext.broadcast({w: k for k, (w, _) in enumerate(words)})
     amount = np.array([n for _, n in words], np.int64)
     other = len(words)  # stands for every other word
+    end = next((k for k, (w, _) in enumerate(words) if w == END), other)
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = number.value.get
         for batch in batches:
-            ids, rare = [], []
+            ids, rare, which = [], [], []
             for text in utf8(batch.column(0)):
-                own = text.lower().split()
+                own = [*text.lower().split(), END]
                 found = [get(w, other) for w in own]
-                ids.append(np.array([*found, get(END, other)], "<u2").tobytes())
-                rare.append([w for w, k in zip(own, found) if k == other] + [END] * (END not in number.value))
-            yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(1), pa.array(ids, pa.binary()), pa.array(rare, pa.list_(pa.binary()))],
-                                             ["id", "train", "ids", "rare"])
+                ids.append(np.array(found, "<u2").tobytes())
+                kinds: dict[bytes, int] = {}
+                which.append(np.array([kinds.setdefault(w, len(kinds)) for w, k in zip(own, found) if k == other], "<u4").tobytes())
+                rare.append(list(kinds))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(2), batch.column(1), pa.array(ids, pa.binary()), pa.array(rare, pa.list_(pa.binary())), pa.array(which, pa.binary())],
+                ["id", "train", "ids", "rare", "which"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    rows = stored(texts.mapInArrow(numbered, f"id {kind}, train boolean, ids binary, rare array<binary>").withColumn("row", F.monotonically_increasing_id()))
+    rows = stored(texts.mapInArrow(numbered, f"id {kind}, train boolean, ids binary, rare array<binary>, which binary").withColumn("row", F.monotonically_increasing_id()))
 
     def contexts(group: np.ndarray):
         """Counts, for each word, of the classes of its neighbours: those before, then those after."""
         def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((other + 1) * 2 * classes, np.int64)
             for batch in batches:
-                ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2").astype(np.int64)
+                # An end before the first text too, so that results don't depend on how texts are dealt out.
+                ids = np.append(end, np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2").astype(np.int64))
                 left, right = ids[:-1], ids[1:]
                 for word, near, side in ((right, group[left], 0), (left, group[right], classes)):
                     fine = (near >= 0) & (word < other)
@@ -168,12 +173,17 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
     # How much likelier each class becomes by a neighbour's class: those before, then those after.
     likelier = np.log(np.concatenate([change[:-1], (change[:-1] / np.maximum(size, 1)[:, None]).T]))
 
+    def in_batch(rare: pa.Array | np.ndarray, which: pa.Array) -> np.ndarray:
+        """Where the word of each rare token stands among the distinct rare words of all texts in the batch."""
+        kinds = rare if isinstance(rare, np.ndarray) else pc.list_value_length(rare).to_numpy()
+        own = which.to_pylist()
+        return np.repeat(np.cumsum(kinds) - kinds, [len(x) // 4 for x in own]) + np.frombuffer(b"".join(own), "<u4")
+
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = number.value.get(END, other)
         for batch in (b for b in batches if len(b)):
             ids = np.concatenate([[end], np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2").astype(np.int64), [other]])
             at = np.flatnonzero(ids[1:-1] == other) + 1
-            word = batch.column(1).flatten()
+            word = batch.column(1).flatten().take(pa.array(in_batch(batch.column(1), batch.column(2))))
             for near, side in ((group[ids[at - 1]], 0), (group[ids[at + 1]], classes)):
                 fine = np.flatnonzero(near >= 0)
                 yield pa.RecordBatch.from_arrays([word.take(pa.array(fine)), pa.array((near[fine] + side).astype(np.int32))], ["word", "near"])
@@ -187,7 +197,7 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
 
     # A word that isn't clustered is rare, so its neighbours fit in one task.
     placed = (
-        rows.where("train").select("ids", "rare").mapInArrow(neighbours, "word binary, near int").repartition("word")
+        rows.where("train").select("ids", "rare", "which").mapInArrow(neighbours, "word binary, near int")
         .groupBy("word", "near").agg(F.count("*").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"))
         .mapInArrow(likeliest, "word binary, class int")
     )
@@ -209,11 +219,13 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
             ids, ends = np.frombuffer(b"".join(texts), "<u2").astype(np.int64), np.cumsum([len(x) // 2 for x in texts], dtype=np.int64)
             begin = np.append(0, ends[:-1])
             own, within, alone, seen = np.append(group[:-1], classes)[ids], in_class[ids], plain[ids], (ids < other).astype(np.int64)
-            # Rare words are numbered within their text.
-            rare = np.flatnonzero(ids == other)
-            many = pc.fill_null(pc.list_value_length(batch.column(3)), 0).to_numpy()
-            nth, kind, n = (c.to_numpy() for c in batch.column(3).flatten().flatten())
-            at = rare[np.repeat(np.searchsorted(rare, begin), many) + nth]
+            # Rare words are numbered within their text; those without a spot are new.
+            kinds, many = batch.column(5).to_numpy(), pc.fill_null(pc.list_value_length(batch.column(3)), 0).to_numpy()
+            nth, *found = (c.to_numpy() for c in batch.column(3).flatten().flatten())
+            table = np.full((2, kinds.sum()), -1, np.int64)
+            table[:, np.repeat(np.cumsum(kinds) - kinds, many) + nth] = found
+            kind, n = table[:, in_batch(kinds, batch.column(4))]
+            at, kind, n = np.flatnonzero(ids == other)[kind >= 0], kind[kind >= 0], n[kind >= 0]
             own[at], seen[at], alone[at] = kind, 1, (n + 1) * unseen
             within[at] = np.where(kind < classes, n / np.append(size, 1)[kind], (n + 1) * in_class[-1])
             score = np.log10(class_share * change[before(own, ends), own] * within + (1 - class_share) * alone)
@@ -228,7 +240,7 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
     )
     results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     schema = StructType([StructField(id_column, texts.schema["id"].dataType), *(StructField(n, DoubleType() if "score" in n else LongType()) for n in results)])
-    return rows.join(spots, "row", "left").select("id", "row", "ids", "spots").mapInArrow(summed, schema)
+    return rows.join(spots, "row", "left").select("id", "row", "ids", "spots", "which", F.size("rare").alias("kinds")).mapInArrow(summed, schema)
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
