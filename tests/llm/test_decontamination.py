@@ -49,3 +49,11 @@ def test_missing_ids_and_empty_tables(spark):
     assert [tuple(r) for r in decontamination.leaks(docs, benchmark).collect()] == [(None, 0, 20, 20)]
     assert decontamination.leaks(docs.limit(0), benchmark).count() == 0
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_without_id_are_found(spark):
+    items = [(None, prose(5, 20)), (None, prose(6, 30)), (1, prose(7, 20)), (1, prose(7, 20))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.leaks(documents(spark, [prose(k, 30) for k in (5, 6, 7, 8)]), benchmark).collect()
+    whole = decontamination.leaks(documents(spark, [t for _, t in items[:3]]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.equal_words) for r in whole} == {(0, None, 20), (1, None, 30), (2, 1, 20)} and (1, None) in {(r.doc_id, r.item_id) for r in found}

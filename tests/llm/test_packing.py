@@ -59,3 +59,12 @@ def test_plan_is_best_fit_decreasing():
 
 def test_empty_table(spark):
     assert packing.packed(documents(spark, []), os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_very_long_runs_of_white_space():
+    ranks = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+    encode, usual = packing.encoder(ranks), packing.tokenizer(ranks)
+    text = "a  b" + " " * 120_000 + "c\n\n <|endoftext|> d" + "\n" * 100_001
+    assert encode(text) == usual.encode(text, allowed_special="all")
+    longest = encode("a" + " " * 1_000_000 + "b")
+    assert usual.decode(longest) == "a" + " " * 1_000_000 + "b"

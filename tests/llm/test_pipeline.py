@@ -34,3 +34,17 @@ def test_texts_with_letters_stay_without_known_languages(spark, tmp_path, label)
     documents(spark, texts).withColumn("lang", F.lit(label).cast("string")).write.parquet(f"{tmp_path}/documents.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, docs, str(tmp_path)).collect()) == [0, 1]
+
+
+def test_clashing_columns_and_chosen_languages(spark, tmp_path):
+    texts = [prose(k, 40) for k in range(12)] + ["\u0436\u0448 " * 40 + prose(k, 1) for k in range(12)]
+    lang = F.when(F.col("doc_id") < 12, "en").otherwise("ru")
+    docs = documents(spark, texts).withColumns({"lang": lang, "key": F.lit(1), "marked": F.lit(2), "Key_": F.lit(3)})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, [prose(77, 20)]).selectExpr("doc_id AS item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and kept.where("doc_id < 12").count() == 12
+    chosen = corpus_pipeline.known_languages(spark, docs, str(tmp_path), languages=["en"])
+    assert chosen.columns == docs.columns and sorted(r.doc_id for r in chosen.collect()) == list(range(12))

@@ -57,6 +57,6 @@ def test_record_over_16_mib_ends_in_zero():
 
 def test_archive_without_manifest_and_empty_table(spark, tmp_path):
     folder = written(spark, tmp_path, [])
-    assert os.path.exists(f"{folder}/manifest.json")
+    assert os.path.exists(f"{folder}/manifest.json") and warc.read_archive(spark, folder).count() == 0
     with pytest.raises(Exception):
         warc.read_archive(spark, f"{tmp_path}/none")

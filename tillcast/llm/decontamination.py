@@ -53,11 +53,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     best place. Case, punctuation and white space don't matter. Null texts hold no words.
     Items of any length are found; at up to five words, ten of twelve leave none to replace.
     Rows that share an identifier are checked each and reported together; a missing identifier
-    is reported as null. Other columns are not read.
+    of a document or an item is reported as null. Very long texts are read whole; an empty table
+    on either side gives no rows. Other columns are not read.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col(item_column).alias("item"), words(F.col(item_text_column)).alias("item_own")).checkpoint()
+    # Items go by a number of their own, as identifiers can be missing or shared.
+    items = benchmark.select(F.monotonically_increasing_id().alias("item"), F.col(item_column).alias("name"), words(F.col(item_text_column)).alias("item_own")).checkpoint()
     # An item shorter than the window has masks of its own length, so texts are hashed under those that some item needs.
     length = F.least(F.lit(window), F.size("item_own"))
     lengths = sorted(r.length for r in items.select(length.alias("length")).distinct().collect() if r.length) or [window]
@@ -81,7 +83,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     laid = (
         texts.withColumnRenamed("doc", "own").join(sized(places), F.col("own").eqNullSafe(F.col("doc")))
         .select("doc", "item", "shift", words(F.col("text")).alias("doc_own")).join(items, "item")
-        .select("doc", "item", F.size("item_own").alias("item_words"), F.transform(
+        .select("doc", "name", F.size("item_own").alias("item_words"), F.transform(
             "item_own", lambda w, k: F.when(F.get("doc_own", k + F.col("shift")) == w, 1).otherwise(0)).alias("same"))
     )
     width = F.least(F.lit(window), "item_words")
@@ -89,8 +91,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
         F.slice("same", k, width), F.lit(0), lambda a, b: a + b)))
     return (
         laid.where(most >= F.ceil(width * (least_equal / window)))
-        .groupBy("doc", "item").agg(F.max(F.aggregate("same", F.lit(0), lambda a, b: a + b)).alias("equal_words"), F.max("item_words").alias("item_words"))
-        .withColumnsRenamed({"doc": id_column, "item": item_column})
+        .groupBy("doc", "name").agg(F.max(F.aggregate("same", F.lit(0), lambda a, b: a + b)).alias("equal_words"), F.max("item_words").alias("item_words"))
+        .withColumnsRenamed({"doc": id_column, "name": item_column})
     )
 
 

@@ -7,12 +7,14 @@ import bisect
 import functools
 import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
@@ -21,6 +23,10 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The word pattern runs out of stack on much longer runs of white space.
+LONG_SPACE = re.compile(r"\s{100000}")
+
+
 @functools.cache
 def tokenizer(ranks_path: str) -> tiktoken.Encoding:
     """Byte-level BPE from a rank file, with the added tokens of the JSON file of the same name beside it."""
@@ -31,6 +37,19 @@ def tokenizer(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+def encoder(ranks_path: str) -> Callable[[str], list[int]]:
+    """Text to ids; the tokenizers library takes texts with very long runs of white space, with equal ids."""
+    usual = functools.partial(tokenizer(ranks_path).encode, allowed_special="all")
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= 100_000 and LONG_SPACE.search(text):
+            whole = tokenizers.Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
+            return whole.encode(text, add_special_tokens=False).ids
+        return usual(text)
+
+    return encode
+
+
 def pieces(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:
     """(start, ids) of a document's pieces: full ones, but for a first that takes what is left over."""
     start = 0
@@ -87,7 +106,8 @@ def packed(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int =
     Returns per piece: the identifier, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the
     ids as little-endian 32-bit numbers), ``sequence_id`` and ``offset``; with ``keep_ids``
     also ``ids``, those bytes. Null text counts as empty, so it gives one end token. Repeated
-    rows are packed as often as they occur. Other columns of ``docs`` are not read.
+    rows are packed as often as they occur. Very long texts are tokenized whole, and an empty
+    table gives no rows. Other columns of ``docs`` are not read.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     numbers = [("piece", IntegerType()), ("start", LongType()), ("length", LongType()), ("ids_crc32", LongType()),
@@ -95,7 +115,7 @@ def packed(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int =
     schema = StructType([rows.schema["id"], *(StructField(*x) for x in numbers)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, run, seen = functools.partial(tokenizer(ranks_path).encode, allowed_special="all"), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encode, run, seen = encoder(ranks_path), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             found = []
             for row, text in enumerate(batch.column(1)):

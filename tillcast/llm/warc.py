@@ -179,9 +179,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All page records of an archive, one file per task at a time.
 
     A revisit has the size and digest of its full payload, but no payload. Stops if the
-    manifest is missing or a record's digest is wrong.
+    manifest is missing or a record's digest is wrong. An archive of an empty table has no
+    files and gives no rows.
     """
-    spark.read.text(f"{folder}/manifest.json", wholetext=True).first()
+    listed = json.loads(spark.read.text(f"{folder}/manifest.json", wholetext=True).first()[0])
+    if not listed:
+        return spark.createDataFrame([], RECORDS)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in RECORDS.split(", ")]
