@@ -19,6 +19,19 @@ END = b"\n"
 COUNTED = 400_000
 
 
+#: Words whose neighbour counts are added up together.
+PART = 256
+
+
+def squeezed(counts: np.ndarray) -> bytes:
+    """Counts, most of them zero, in compressed form after their number."""
+    return len(counts).to_bytes(8, "little") + pa.compress(counts.astype("<i8").tobytes(), "zstd", asbytes=True)
+
+
+def unsqueezed(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8], "little"), "zstd", asbytes=True), "<i8")
+
+
 def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
     """All words from the lowest count on that leaves at most ``most`` of them, most frequent first.
 
@@ -135,15 +148,19 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
                 for word, near, side in ((right, group[left], 0), (left, group[right], classes)):
                     fine = (near >= 0) & (word < other)
                     total += np.bincount(word[fine] * 2 * classes + side + near[fine], minlength=len(total))
-            table = total.reshape(-1, 2 * classes)
-            word = np.flatnonzero(table.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(word), *(pa.array(table[word, k]) for k in range(2 * classes))], ["word", *names])
-
-        names = [f"n{k}" for k in range(2 * classes)]
-        sums = rows.where("train").select("ids").mapInArrow(seen, ", ".join(f"{n} long" for n in ["word", *names]))
-        found = sums.groupBy("word").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
-        table = np.zeros((other, 2 * classes))
-        table[found.word.to_numpy(int)] = found[names]
+            parts = range(0, len(total), PART * 2 * classes)
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array([squeezed(total[k:k + PART * 2 * classes]) for k in parts], pa.binary())], ["part", "n"])
+
+        def added(part: pa.Table) -> pa.Table:
+            total = sum(map(unsqueezed, part.column("n").to_pylist()))
+            return pa.table({"part": part.column("part")[:1], "n": pa.array([squeezed(total)], pa.binary())})
+
+        sums = rows.where("train").select("ids").mapInArrow(seen, "part long, n binary").groupBy("part").applyInArrow(added, "part long, n binary")
+        table = np.zeros((other + 1) * 2 * classes)
+        for found in sums.toLocalIterator():
+            own = unsqueezed(found.n)
+            table[found.part:found.part + len(own)] = own
+        table = table.reshape(-1, 2 * classes)[:other]
         return table[:, :classes], table[:, classes:]
 
     group = np.append(np.where(np.arange(other) < classes, np.arange(other), -1), -1)
@@ -184,9 +201,11 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
             ids = np.concatenate([[end], np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2").astype(np.int64), [other]])
             at = np.flatnonzero(ids[1:-1] == other) + 1
             word = batch.column(1).flatten().take(pa.array(in_batch(batch.column(1), batch.column(2))))
-            for near, side in ((group[ids[at - 1]], 0), (group[ids[at + 1]], classes)):
-                fine = np.flatnonzero(near >= 0)
-                yield pa.RecordBatch.from_arrays([word.take(pa.array(fine)), pa.array((near[fine] + side).astype(np.int32))], ["word", "near"])
+            coded = word.dictionary_encode()
+            kind, near = coded.indices.to_numpy().astype(np.int64), np.stack([group[ids[at - 1]], group[ids[at + 1]]])
+            step, n = np.unique((kind * 2 * classes + near + np.array([[0], [classes]]))[near >= 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(step // (2 * classes))), pa.array((step % (2 * classes)).astype(np.int32)), pa.array(n)],
+                                             ["word", "near", "n"])
 
     def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if len(b)):
@@ -197,8 +216,8 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
 
     # A word that isn't clustered is rare, so its neighbours fit in one task.
     placed = (
-        rows.where("train").select("ids", "rare", "which").mapInArrow(neighbours, "word binary, near int")
-        .groupBy("word", "near").agg(F.count("*").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"))
+        rows.where("train").select("ids", "rare", "which").mapInArrow(neighbours, "word binary, near int, n long").repartition("word")
+        .groupBy("word", "near").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"))
         .mapInArrow(likeliest, "word binary, class int")
     )
     known = stored(counts.join(placed, "word", "left"))
