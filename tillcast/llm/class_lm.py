@@ -240,9 +240,9 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
             own, within, alone, seen = np.append(group[:-1], classes)[ids], in_class[ids], plain[ids], (ids < other).astype(np.int64)
             # Rare words are numbered within their text; those without a spot are new.
             kinds, many = batch.column(5).to_numpy(), pc.fill_null(pc.list_value_length(batch.column(3)), 0).to_numpy()
-            nth, *found = (c.to_numpy() for c in batch.column(3).flatten().flatten())
+            nth, code = (c.to_numpy() for c in batch.column(3).flatten().flatten())
             table = np.full((2, kinds.sum()), -1, np.int64)
-            table[:, np.repeat(np.cumsum(kinds) - kinds, many) + nth] = found
+            table[:, np.repeat(np.cumsum(kinds) - kinds, many) + nth] = code % (classes + 1), code // (classes + 1)
             kind, n = table[:, in_batch(kinds, batch.column(4))]
             at, kind, n = np.flatnonzero(ids == other)[kind >= 0], kind[kind >= 0], n[kind >= 0]
             own[at], seen[at], alone[at] = kind, 1, (n + 1) * unseen
@@ -253,9 +253,11 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
                 [batch.column(0), pa.array(ends - begin), total(seen), pa.array(np.full(len(batch), tokens)), total(np.log10(alone)), total(score)],
                 [id_column, *results])
 
+    # Words travel as 64-bit hashes, and a word's count and class as one number.
+    coded = known.select(F.xxhash64("word").alias("word"), (F.col("n") * (classes + 1) + F.coalesce("class", F.lit(classes))).alias("code"))
     spots = (
-        rows.select("row", F.posexplode("rare").alias("nth", "word")).join(known, "word")
-        .groupBy("row").agg(F.collect_list(F.struct("nth", F.coalesce("class", F.lit(classes)).alias("class"), "n")).alias("spots"))
+        rows.select("row", F.posexplode(F.transform("rare", lambda w: F.xxhash64(w))).alias("nth", "word")).join(coded, "word")
+        .groupBy("row").agg(F.collect_list(F.struct("nth", "code")).alias("spots"))
     )
     results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     schema = StructType([StructField(id_column, texts.schema["id"].dataType), *(StructField(n, DoubleType() if "score" in n else LongType()) for n in results)])
