@@ -256,12 +256,14 @@ def text_scores(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
     # Words travel as 64-bit hashes, and a word's count and class as one number.
     coded = known.select(F.xxhash64("word").alias("word"), (F.col("n") * (classes + 1) + F.coalesce("class", F.lit(classes))).alias("code"))
     spots = (
-        rows.select("row", F.posexplode(F.transform("rare", lambda w: F.xxhash64(w))).alias("nth", "word")).join(coded, "word")
+        rows.select("row", F.posexplode(F.transform("rare", lambda w: F.xxhash64(w))).alias("nth", "word"))
+        .join(coded.hint("merge"), "word")  # Compressed files look small enough to broadcast when they aren't.
         .groupBy("row").agg(F.collect_list(F.struct("nth", "code")).alias("spots"))
     )
     results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     schema = StructType([StructField(id_column, texts.schema["id"].dataType), *(StructField(n, DoubleType() if "score" in n else LongType()) for n in results)])
-    return rows.join(spots, "row", "left").select("id", "row", "ids", "spots", "which", F.size("rare").alias("kinds")).mapInArrow(summed, schema)
+    own = rows.select("id", "row", "ids", "which", F.size("rare").alias("kinds"))
+    return own.join(spots, "row", "left").select("id", "row", "ids", "spots", "which", "kinds").mapInArrow(summed, schema)
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
