@@ -104,18 +104,20 @@ def test_split_by_period(spark):
     assert got == ["train", "train", "validation", "test", None]
 
 
-def test_distributed_quantiles_match_percentile(spark):
-    from tillcast.operators.quantiles import distributed_quantiles, exact_quantiles
+def test_quantiles_match_percentile(spark):
+    from tillcast.operators.quantiles import exact_quantiles
 
-    rows = [("a", float(v)) for v in [5, 1, 3, 3, 9, 2, 7]] + [("b", 4.0), ("c", None), ("d", 1.0), ("d", 2.0)]
+    rows = [("a", float(v)) for v in [5, 1, 3, 3, 9, 2, 7]] + [("b", 4.0), ("c", None), ("d", 1.0), ("d", 2.0), (None, 6.0)]
+    rows += [("wide", float(v * v % 1009)) for v in range(3000)]
     df = spark.createDataFrame(rows, "g string, value double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    a = {r.g: r.quantiles for r in distributed_quantiles(df, ["g"], probs, partitions=3).collect()}
-    b = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], probs).collect()}
-    assert a.keys() == b.keys() == {"a", "b", "d"}
-    for k in a:
-        assert all(abs(x - y) < 1e-12 for x, y in zip(a[k], b[k])), (k, a[k], b[k])
-    assert a["a"] == [1.0, 2.5, 3.0, 6.0, 9.0]
+    expected = {r.g: r.q for r in df.dropna(subset=["value"]).groupBy("g").agg(F.percentile("value", probs).alias("q")).collect()}
+    for partitions in (1, 7):
+        found = {r.g: r for r in exact_quantiles(df, ["g"], probs, partitions=partitions).collect()}
+        assert found.keys() == expected.keys() == {"a", "b", "d", "wide", None}
+        assert all(found[g].quantiles == pytest.approx(q, rel=1e-12) for g, q in expected.items())
+        assert found["a"].n == 7 and found["wide"].n == 3000
+    assert exact_quantiles(df.where("false"), ["g"], probs).count() == 0
 
 
 def test_semicolon_cp1251_text_keeps_cyrillic(spark, tmp_path):

@@ -1,27 +1,30 @@
 """How far each month's values depart from those of all months before.
 
 The distance of two samples is the largest gap between their cumulative
-shares. Rows are first counted per distinct value and month; running sums in
-value order then go over range partitions, with the sums of the partitions
-before added, so no measure has to fit in one task.
+shares. Rows are first counted per distinct value and month, and running
+sums in value order give the shares, so no measure has to fit in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.ordering import _partitions
-from tillcast.session import cut_lineage
+from tillcast.operators.ordering import running_sums
 
-RESULT = ("measure string, {block} int, n long, earlier_n long, null_share double, earlier_null_share double, "
-          "distance double")
 
-
-def _total(columns: Sequence[str]) -> Column:
-    return sum((F.col(c) for c in columns[1:]), F.col(columns[0]))
+def monthly_shares(rows: DataFrame, measures: Sequence[str], block: str = "date_block_num") -> DataFrame:
+    """Values and null share of every measure and month, beside those of all earlier months."""
+    months = rows.where(F.col(block).isNotNull()).groupBy(block).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count(m).alias(m) for m in measures])
+    long = months.unpivot([block, "_rows"], list(measures), "measure", "n")
+    before = Window.partitionBy("measure").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    return long.withColumns({"earlier_n": F.sum("n").over(before), "_earlier": F.sum("_rows").over(before)}).where(
+        F.col("_earlier").isNotNull()).select(
+        "measure", block, "n", "earlier_n", (1 - F.col("n") / F.col("_rows")).alias("null_share"),
+        (1 - F.col("earlier_n") / F.col("_earlier")).alias("earlier_null_share"))
 
 
 def monthly_drift(rows: DataFrame, measures: Sequence[str], block: str = "date_block_num",
@@ -31,47 +34,24 @@ def monthly_drift(rows: DataFrame, measures: Sequence[str], block: str = "date_b
     The earliest month has nothing before it and no row. ``distance`` is null
     where a measure has no value in the month or in all months before.
     """
-    # One row per calendar month, so the list stays short however large the table is.
+    shares = monthly_shares(rows, measures, block)
+    # One entry per calendar month, so the list stays short however large the table is.
     blocks = [r[0] for r in rows.where(F.col(block).isNotNull()).select(block).distinct().orderBy(block).collect()]
     if len(blocks) < 2:
-        return rows.sparkSession.createDataFrame([], RESULT.format(block=block))
-    here = [f"_n{i}" for i in range(len(blocks))]
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
-    counts = rows.select(block, F.explode(pairs).alias("_m")).select(block, "_m.*").groupBy("measure", "value").agg(
-        *[F.count_if(F.col(block) == b).alias(c) for b, c in zip(blocks, here)])
-    order = ["measure", "value"]
-    # Range bounds come from a sample: the split is stored once, and all sums below read it.
-    ranged = cut_lineage(counts.repartitionByRange(_partitions(rows, partitions), *order)
-                         .withColumn("_part", F.spark_partition_id()))
-
-    values = ranged.where(F.col("value").isNotNull())
-    parts = values.groupBy("measure", "_part").agg(*[F.sum(c).alias(c) for c in here])
-    before = Window.partitionBy("measure").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("measure", "_part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off{c}") for c in here])
-    running = Window.partitionBy("measure", "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    totals = ranged.groupBy("measure").agg(
-        *[F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col(c))), F.lit(0)).alias(f"_all{c}") for c in here],
-        *[F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col(c))), F.lit(0)).alias(f"_null{c}") for c in here])
-    # Totals have one row per measure, offsets one per measure and range partition.
-    reached = (
-        values.select("measure", "_part", *[F.sum(c).over(running).alias(c) for c in here])
-        .join(F.broadcast(offsets), ["measure", "_part"])
-        .select("measure", *[(F.col(c) + F.col(f"_off{c}")).alias(c) for c in here])
-        .join(F.broadcast(totals), "measure")
-    )
+        return shares.withColumn("distance", F.lit(None).cast("double"))
+    upto = [f"n{i}" for i in range(len(blocks))]
+    values = rows.select(block, *[F.col(m).cast("double").alias(m) for m in measures]).unpivot(
+        [block], list(measures), "measure", "value").where(F.col("value").isNotNull())
+    # Counted per month first, then as rows of the month and all before it, which gives both sides of each gap.
+    counts = values.groupBy("measure", "value", block).agg(F.count(F.lit(1)).alias("_c")).groupBy("measure", "value").agg(
+        *[F.sum(F.when(F.col(block) <= b, F.col("_c")).otherwise(0)).alias(c) for b, c in zip(blocks, upto)])
+    reached = running_sums(counts, ["measure"], "value", upto, partitions)
     gaps = []
     for i in range(1, len(blocks)):
-        share = F.try_divide(F.col(here[i]), F.col(f"_all{here[i]}"))
-        earlier = F.try_divide(_total(here[:i]), _total([f"_all{c}" for c in here[:i]]))
-        gaps.append(F.max(F.abs(share - earlier)).alias(f"_gap{i}"))
-    wide = totals.join(reached.groupBy("measure").agg(*gaps), "measure", "left")
-    months = []
-    for i in range(1, len(blocks)):
-        n, nulls = F.col(f"_all{here[i]}"), F.col(f"_null{here[i]}")
-        earlier_n, earlier_nulls = _total([f"_all{c}" for c in here[:i]]), _total([f"_null{c}" for c in here[:i]])
-        months.append(F.struct(
-            F.lit(blocks[i]).alias(block), n.alias("n"), earlier_n.alias("earlier_n"),
-            (nulls / (n + nulls)).alias("null_share"),
-            (earlier_nulls / (earlier_n + earlier_nulls)).alias("earlier_null_share"),
-            F.col(f"_gap{i}").alias("distance")))
-    return wide.select("measure", F.explode(F.array(*months)).alias("_r")).select("measure", "_r.*")
+        now, before, all_now, all_before = (F.col(c) for c in (upto[i], upto[i - 1], f"all_{upto[i]}", f"all_{upto[i - 1]}"))
+        gap = F.try_divide(now - before, all_now - all_before) - F.try_divide(before, all_before)
+        gaps.append(F.max(F.abs(gap)).alias(f"gap{i}"))
+    months = F.array(*[F.struct(F.lit(b).alias(block), F.col(f"gap{i}").alias("distance"))
+                       for i, b in enumerate(blocks) if i])
+    distances = reached.groupBy("measure").agg(*gaps).select("measure", F.inline(months))
+    return shares.join(distances, ["measure", block], "left")

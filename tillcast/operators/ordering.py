@@ -151,3 +151,30 @@ def forward_fill(df: DataFrame, fills: dict[str, str], seq: str = "seq",
     filled = chunked.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(in_chunk) for c in fills})
     return filled.join(carry, same, "left").select(
         *df.columns, *[F.coalesce(f"_in_{c}", f"_carry_{c}").alias(name) for c, name in fills.items()])
+
+
+def running_sums(df: DataFrame, group: Sequence[str], order: str, columns: Sequence[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Replace ``columns`` by their sums over the group's rows up to this one, in the order of ``order``.
+
+    The whole group's sums are added as ``all_<column>``. ``order`` must be
+    unique in its group. Groups of any width are spread over range partitions:
+    sums run inside a partition, and those of the partitions before are added.
+    """
+    keys = list(group)
+    ranged = df.repartitionByRange(_partitions(df, partitions), *asc_nulls_first([*keys, order]))
+    # Range boundaries come from a sample, so the split is stored once and both steps read it.
+    parted = cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
+    sums = parted.groupBy("_part", *keys).agg(*[F.sum(c).alias(c) for c in columns])
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        F.col("_part").alias("_at"), *[F.col(k).alias(f"_of_{k}") for k in keys],
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in columns],
+        *[F.sum(c).over(whole).alias(f"all_{c}") for c in columns])
+    same = [F.col("_part") == F.col("_at")] + [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    inside = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = parted.withColumns({c: F.sum(c).over(inside) for c in columns}).join(offsets, same)
+    others = [c for c in df.columns if c not in columns]
+    return summed.select(*others, *[(F.col(c) + F.col(f"_before_{c}")).alias(c) for c in columns],
+                         *[f"all_{c}" for c in columns])

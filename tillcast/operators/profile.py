@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from tillcast.operators.quantiles import exact_quantiles, fits_one_buffer
+from tillcast.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = ("int", "bigint", "double", "float", "smallint", "tinyint")
 
@@ -62,10 +62,9 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: b
         stats = long.groupBy("column_name").agg(
             *aggs, F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     else:
-        # Sized on the wide table in one pass: a column's distinct values bound its group's.
-        buffered = fits_one_buffer(df, [], cols)
-        stats = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75], buffered=buffered,
-                                extra=aggs).withColumnRenamed("quantiles", "_q")
+        quartiles = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75])
+        stats = long.groupBy("column_name").agg(*aggs).join(
+            quartiles.select("column_name", F.col("quantiles").alias("_q")), "column_name")
     # A column without any value has a row too.
     named = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     stats = named.join(stats, "column_name", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
@@ -143,13 +142,12 @@ def distinct_values(df: DataFrame, column: str, source: str) -> DataFrame:
 
 
 def quartile_fences(values: DataFrame, approximate: bool = False, accuracy: int = 10000,
-                    group: Sequence[str] = ("measure",), buffered: bool | None = None) -> DataFrame:
+                    group: Sequence[str] = ("measure",)) -> DataFrame:
     """q1, q3, iqr and the 1.5 IQR fences of ``value`` per group."""
     if approximate:
         qs = values.groupBy(*group).agg(F.percentile_approx("value", [0.25, 0.75], accuracy).alias("_q"))
     else:
-        qs = exact_quantiles(values, list(group), [0.25, 0.75], buffered=buffered).withColumnRenamed(
-            "quantiles", "_q")
+        qs = exact_quantiles(values, list(group), [0.25, 0.75]).withColumnRenamed("quantiles", "_q")
     return qs.select(
         *group,
         F.col("_q")[0].cast("double").alias("q1"),
@@ -168,8 +166,7 @@ def iqr_fences(df: DataFrame, measures: Sequence[str], approximate: bool = False
     Two passes: one for the quartiles, one counting rows inside the fences
     (the fence table has one row per measure and is broadcast).
     """
-    buffered = None if approximate else fits_one_buffer(df, [], list(measures))
-    fences = quartile_fences(long_measures(df, measures), approximate, buffered=buffered)
+    fences = quartile_fences(long_measures(df, measures), approximate)
     # A measure without any value has no fences, and all of its rows are outside.
     fences = df.sparkSession.createDataFrame([(m,) for m in measures], "measure string").join(fences, "measure", "left")
     kept_cols = [F.col(m).cast("double").alias(m) for m in measures]
@@ -185,10 +182,10 @@ def iqr_fences(df: DataFrame, measures: Sequence[str], approximate: bool = False
     )
 
 
-def column_fences(df: DataFrame, column: str, approximate: bool = False, buffered: bool | None = None) -> DataFrame:
+def column_fences(df: DataFrame, column: str, approximate: bool = False) -> DataFrame:
     """One row with the 1.5 IQR fences of ``column``."""
     values = df.select(F.lit(column).alias("measure"), F.col(column).cast("double").alias("value"))
-    return quartile_fences(values.where(F.col("value").isNotNull()), approximate, buffered=buffered)
+    return quartile_fences(values.where(F.col("value").isNotNull()), approximate)
 
 
 def fence_filter(df: DataFrame, column: str, fences: DataFrame | None = None) -> DataFrame:
@@ -327,10 +324,9 @@ def density_curve(values: DataFrame, points: int = 200, group: str = "measure")
     )
 
 
-def box_summary(values: DataFrame, group_cols: Sequence[str], buffered: bool | None = None) -> DataFrame:
+def box_summary(values: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``value`` per group (two passes)."""
-    stats = exact_quantiles(values, list(group_cols), [0.25, 0.5, 0.75], buffered=buffered,
-                            extra=[F.count(F.lit(1)).alias("n")]).withColumnRenamed("quantiles", "_q").select(
+    stats = exact_quantiles(values, group_cols, [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q").select(
         *group_cols, "n",
         F.col("_q")[0].cast("double").alias("q1"),
         F.col("_q")[1].cast("double").alias("median"),
@@ -343,7 +339,7 @@ def box_summary(values: DataFrame, group_cols: Sequence[str], buffered: bool | N
     )
     v = F.col("value")
     whiskers = (
-        values.join(F.broadcast(stats.select(*group_cols, "_lo", "_hi")), list(group_cols), "inner")
+        values.join(stats.select(*group_cols, "_lo", "_hi"), list(group_cols), "inner")
         .groupBy(*group_cols)
         .agg(
             F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),

@@ -1,114 +1,42 @@
-"""Exact quantiles with linear interpolation, distributed over the distinct values.
+"""Exact quantiles with linear interpolation, for groups of any width.
 
 ``percentile`` keeps every distinct value of a group in one task, which does
-not hold for a column with billions of distinct values. Here the values are
-first counted per (group, value) - a partially aggregated shuffle - and the
-running count in value order is computed like the dense row index: range
-partitions, a running sum inside each partition, and per-partition offsets
-from a table with one row per (partition, group). The order statistics on
-either side of each target position are then picked with a join against the
-small table of targets (groups x probabilities), and interpolated as
-``percentile`` does: position p * (n - 1), weights by the distance to the
-neighbouring positions.
+not hold for a column with billions of distinct values. Here values are
+counted per group and distinct value, and running counts in value order tell
+which value stands at a position, so no group has to fit in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.ordering import _partitions
-from tillcast.session import cut_lineage
+from tillcast.operators.ordering import running_sums
 
 
-# Largest number of distinct values per group that one ``percentile`` buffer may hold.
-MAX_BUFFERED_DISTINCT = 1_000_000
-
-
-def fits_one_buffer(values: DataFrame, group: Sequence[str], columns: Sequence[str],
-                    max_buffered: int = MAX_BUFFERED_DISTINCT) -> bool:
-    """Whether every group holds at most ``max_buffered`` distinct values in each column.
-
-    One sketch pass (partially aggregated HyperLogLog), with a margin for its
-    relative error.
-    """
-    aggs = [F.approx_count_distinct(c, 0.05).alias(f"_d{i}") for i, c in enumerate(columns)]
-    per_group = values.groupBy(*group).agg(*aggs)
-    widest = per_group.agg(F.greatest(*[F.max(f"_d{i}") for i in range(len(columns))], F.lit(0))).first()[0]
-    return widest is None or widest * 1.2 <= max_buffered
+def _at(position: Column, value: str) -> Column:
+    """The group's value at a 0-based position."""
+    return F.max(F.when((F.col("_n") > position) & (F.col("_n") - F.col("_c") <= position), F.col(value).cast("double")))
 
 
 def exact_quantiles(values: DataFrame, group: Sequence[str], probabilities: Sequence[float],
-                    value: str = "value", partitions: int | None = None,
-                    buffered: bool | None = None, extra: Sequence = ()) -> DataFrame:
-    """One row per group with an array ``quantiles`` aligned with ``probabilities``.
+                    value: str = "value", partitions: int | None = None) -> DataFrame:
+    """One row per group with its number of values ``n`` and ``quantiles``, aligned with ``probabilities``.
 
-    Null values are ignored; a group without values has no row. Unless the
-    caller already knows (``buffered``), a sketch pass measures the widest
-    group: when every group holds at most ``MAX_BUFFERED_DISTINCT`` distinct
-    values the built-in ``percentile`` keeps one bounded buffer per group;
-    otherwise the quantiles are computed over the distinct values in
-    parallel. ``extra`` aggregates over the same non-null values are added to
-    the result (in the same pass when buffered).
+    Null values are ignored; a group without values has no row. A quantile lies
+    at position p * (n - 1) of the sorted values, between two of them by its distance.
     """
-    keys = list(group)
-    present = values.where(F.col(value).isNotNull())
-    if buffered is None:
-        buffered = fits_one_buffer(present, keys, [value])
-    if buffered:
-        probs = F.array(*[F.lit(float(p)) for p in probabilities])
-        return present.groupBy(*keys).agg(F.percentile(F.col(value), probs).alias("quantiles"), *extra)
-    out = distributed_quantiles(present, keys, probabilities, value, partitions)
-    if extra:
-        out = out.join(present.groupBy(*keys).agg(*extra), keys)
-    return out
-
-
-def distributed_quantiles(values: DataFrame, group: Sequence[str], probabilities: Sequence[float],
-                          value: str = "value", partitions: int | None = None) -> DataFrame:
-    """Exact quantiles computed over the distinct values of each group, for groups of any width."""
-    keys = list(group)
-    counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
-    n_parts = _partitions(values, partitions)
-    ranged = counts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    # Range bounds come from a sample, so the partitioned counts are materialised
-    # once and every later step reads the same split.
-    tagged = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
-    totals = tagged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pc"))
-    per_group = Window.partitionBy(*keys).orderBy("_pid")
-    offsets = totals.select(
-        "_pid", *keys,
-        F.coalesce(F.sum("_pc").over(per_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_pc").over(Window.partitionBy(*keys)).alias("_n"),
-    )
-    running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    cum = tagged.join(offsets, ["_pid", *keys]).withColumn(
-        "_before", F.col("_off") + F.coalesce(F.sum("_c").over(running), F.lit(0)))
-    sizes = offsets.groupBy(*keys).agg(F.max("_n").alias("_n"))
-    probs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probabilities)])
-    targets = sizes.select(*keys, "_n", F.explode(probs).alias("_t")).select(
-        *keys, "_n", F.col("_t.i").alias("_i"),
-        (F.col("_t.p") * (F.col("_n") - 1)).alias("_pos"),
-    ).withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long")})
-    # One row per group and probability: the targets side is bounded by the
-    # number of groups times the probabilities asked for.
-    picks = targets.select(*[F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)], "_i", "_pos", "_lo", "_hi",
-                           F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_k"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_pk_{i}")) for i, k in enumerate(keys)] + [
-        F.col("_before") <= F.col("_k"), F.col("_k") < F.col("_before") + F.col("_c")]
-    hits = cum.join(F.broadcast(picks), cond).select(
-        *[F.col(f"_pk_{i}").alias(k) for i, k in enumerate(keys)], "_i", "_pos", "_lo", "_hi", "_k",
-        F.col(value).cast("double").alias("_v"))
-    q = hits.groupBy(*keys, "_i", "_pos", "_lo", "_hi").agg(
-        F.max(F.when(F.col("_k") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_k") == F.col("_hi"), F.col("_v"))).alias("_vhi"),
-    ).withColumn(
-        "_q",
-        F.when(F.col("_hi") == F.col("_lo"), F.col("_vlo")).otherwise(
-            (F.col("_hi") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi")),
-    )
-    return q.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_i", "_q"))), lambda s: s["_q"]).alias("quantiles"))
+    counts = values.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    placed = running_sums(counts.withColumn("_n", F.col("_c")), group, value, ["_n"], partitions)
+    places = [F.lit(float(p)) * (F.col("all__n") - 1) for p in probabilities]
+    ends = placed.groupBy(*group).agg(
+        F.max("all__n").alias("all__n"),
+        *[_at(F.floor(place), value).alias(f"_low{i}") for i, place in enumerate(places)],
+        *[_at(F.ceil(place), value).alias(f"_high{i}") for i, place in enumerate(places)])
+    quantiles = []
+    for i, place in enumerate(places):
+        low, high, part = F.col(f"_low{i}"), F.col(f"_high{i}"), place - F.floor(place)
+        quantiles.append(F.when(low == high, low).otherwise((1 - part) * low + part * high))
+    return ends.select(*group, F.col("all__n").alias("n"), F.array(*quantiles).alias("quantiles"))

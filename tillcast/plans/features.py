@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import calendar_parts, log_price
 from tillcast.operators.ordering import dense_index, forward_fill, row_lags, trailing_mean
 from tillcast.operators.profile import column_fences, fence_filter
-from tillcast.operators.quantiles import fits_one_buffer
 from tillcast.plans import prepare as prep
 from tillcast.session import cut_lineage
 from tillcast.sources.schemas import FEATURES
@@ -62,13 +61,10 @@ def fit_fences(df: DataFrame, columns=FENCED, approximate: bool = False,
 
     Returns the rows kept and the fences, one row per column. With ``learn_from``
     the quartiles come only from rows that meet it; the fences apply to all rows.
-    The quantile buffers are sized once on the input: the survivors of each
-    fence are a subset of it, so they hold no more distinct values.
     """
-    buffered = None if approximate else fits_one_buffer(df, [], list(columns))
     out, fitted = df, []
     for c in columns:
-        fitted.append(column_fences(out if learn_from is None else out.where(learn_from), c, approximate, buffered))
+        fitted.append(column_fences(out if learn_from is None else out.where(learn_from), c, approximate))
         out = fence_filter(out, c, fitted[-1])
     return out, reduce(DataFrame.unionByName, fitted)
 
