@@ -52,6 +52,27 @@ def test_linked_sets_share_a_key():
             assert set(jaccard.part_keys(a, percent, largest)) & set(jaccard.part_keys(b, percent, largest))
 
 
+def test_no_link_is_lost_when_another_component_grows_larger():
+    pick = np.random.default_rng(5)
+    for _ in range(60):
+        # Only neighbours are linked, so that a single lost link shows.
+        walk = [np.arange(k, k + 100, dtype=np.uint64) for k in range(0, 8 * int(pick.integers(3, 40)), 8)]
+        order = pick.permutation(len(walk))
+        sets = [walk[k] for k in order]
+        step, jaccard.STEP = jaccard.STEP, 64 * 500
+        try:
+            root = jaccard.linked_rows(sets, np.ones(len(sets), bool), np.zeros(len(sets), int), 85)
+            # Rows that other tasks ask may lie outside too: every link of an asked row counts.
+            asked = pick.random(len(sets)) < 0.5
+            part = jaccard.linked_rows(sets, asked, np.zeros(len(sets), int), 85, np.zeros(len(sets), bool))
+        finally:
+            jaccard.STEP = step
+        assert (root == 0).all()
+        place = np.argsort(order)
+        for a, b in zip(place, place[1:]):
+            assert part[a] == part[b] or not (asked[a] or asked[b])
+
+
 def test_missing_identifiers_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (4, "A b c d e"), (None, "x"), (7, None)], "doc_id long, text string")
     assert sorted(map(str, jaccard.jaccard_groups(docs).select("doc_id", "component_id").toLocalIterator())) == sorted(

@@ -93,13 +93,15 @@ def part_keys(grams: np.ndarray, percent: int, largest: np.ndarray) -> np.ndarra
     return np.concatenate(keys)
 
 
-def linked_rows(grams: list[np.ndarray], asked: np.ndarray, family: np.ndarray, percent: int) -> np.ndarray:
+def linked_rows(grams: list[np.ndarray], asked: np.ndarray, family: np.ndarray, percent: int, joined: np.ndarray | None = None) -> np.ndarray:
     """The smallest row that each row is connected to, by links of the asked rows to all rows.
 
     Rows times n-grams is a sparse matrix of ones. Its product with its transpose is added up
     for a block of asked rows at a time, and entries below the overlap that the two sizes
-    require are discarded. Rows of a family's largest component need no product of their
-    own: whatever lies outside is asked itself.
+    require are discarded. Rows of a family's largest component need no product of their own
+    if all rows are asked: whatever lies outside is. They wait until the end, as another
+    component may become larger. If other tasks ask some rows, ``joined`` marks those that are
+    known to be connected; only rows connected to these need no product then.
     """
     count = np.array([len(g) for g in grams])
     row = np.repeat(np.arange(len(grams)), count)
@@ -109,15 +111,30 @@ def linked_rows(grams: list[np.ndarray], asked: np.ndarray, family: np.ndarray,
     holders, width = row[order], np.bincount(column)
     first = np.append(0, np.cumsum(width))
     cost = np.add.reduceat(width[column], begin[:-1])
-    root, waiting = np.arange(len(grams)), asked.copy()
-    a, b = [], []
-    taken = STEP // 64
-    while waiting.any():
+    known = np.flatnonzero(joined) if joined is not None else np.zeros(0, np.int64)
+    lead = np.full(family.max() + 1, len(grams))
+    np.minimum.at(lead, family[known], known)
+    a, b = [known], [lead[family[known]]]
+    left, taken = asked.copy(), STEP // 64
+    while True:
+        root = roots(len(grams), np.concatenate(a), np.concatenate(b))
+        if joined is None:
+            size = np.bincount(root, minlength=len(grams))[root]
+            largest = np.zeros(len(lead), np.int64)
+            np.maximum.at(largest, family, size)
+            main = np.full(len(lead), len(grams))
+            top = size == largest[family]
+            np.minimum.at(main, family[top], root[top])
+        else:
+            main = np.append(root, len(grams))[lead]
+        waiting = left & (root != main[family])
+        if not waiting.any():
+            return root
         # Rows of all families in turn, so that large components show early.
         at = np.flatnonzero(waiting)
         at = at[:max(1, int(np.searchsorted(np.cumsum(cost[at]), taken)))]
         taken = min(STEP, 2 * taken)
-        waiting[at] = False
+        left[at] = False
         own = np.concatenate([column[begin[k]:begin[k + 1]] for k in at])
         who = np.repeat(np.arange(len(at)), count[at])
         for some in range(0, len(at), max(1, STEP // len(grams))):
@@ -131,15 +148,6 @@ def linked_rows(grams: list[np.ndarray], asked: np.ndarray, family: np.ndarray,
             enough = (100 + percent) * overlap >= percent * (count[x] + count[y])
             a.append(x[enough])
             b.append(y[enough])
-        root = roots(len(grams), np.concatenate(a), np.concatenate(b))
-        size = np.bincount(root, minlength=len(grams))[root]
-        largest = np.zeros(family.max() + 1, np.int64)
-        np.maximum.at(largest, family, size)
-        main = np.full(len(largest), len(grams))
-        top = size == largest[family]
-        np.minimum.at(main, family[top], root[top])
-        waiting &= root != main[family]
-    return root
 
 
 def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80,
@@ -241,7 +249,8 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         name = task.column("grams").to_numpy()
         content = [np.frombuffer(c, np.uint64) for c in task.column("content").to_pylist()]
         _, own = np.unique(task.column("family").to_numpy(), return_inverse=True)
-        root = linked_rows(content, task.column("asked").to_numpy(), own, percent)
+        joined = task.column("joined").to_numpy() if "joined" in task.column_names else None
+        root = linked_rows(content, task.column("asked").to_numpy(), own, percent, joined)
         moved = root != np.arange(len(name))
         return pa.table({"a": name[moved], "b": name[root[moved]]})
 
@@ -262,9 +271,9 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         outside = joined.join(sized(main), "family").withColumn("outside", F.col("component") != F.col("main"))
         parts = outside.where("outside").groupBy("family").agg(F.ceil(F.sum(F.octet_length("content")) / 8 / task_grams).alias("parts"))
         pairs = outside.join(sized(parts), "family").withColumn("part", F.when(F.col("outside"), F.pmod(F.xxhash64("grams"), F.col("parts"))))
-        asked = pairs.where("outside").select(*columns, F.lit(True).alias("asked"), "part", F.explode(blocks).alias("block"))
-        others = pairs.select(*columns, F.lit(False).alias("asked"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("to"), block.alias("block"), "part")
-        others = others.where("part IS NULL OR part <> to").select(*columns, "asked", F.col("to").alias("part"), "block")
+        asked = pairs.where("outside").select(*columns, F.lit(True).alias("asked"), F.lit(False).alias("joined"), "part", F.explode(blocks).alias("block"))
+        others = pairs.select(*columns, F.lit(False).alias("asked"), (~F.col("outside")).alias("joined"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("to"), block.alias("block"), "part")
+        others = others.where("part IS NULL OR part <> to").select(*columns, "asked", "joined", F.col("to").alias("part"), "block")
         links = links.union(multiplied(asked.unionByName(others), "family", "part", "block"))
 
     group = connected(links).withColumnsRenamed({"node": "grams"})
