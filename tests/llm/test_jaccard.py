@@ -49,7 +49,21 @@ def test_linked_sets_share_a_key():
             extra = int(n * (100 - percent) / percent)
             left = int(pick.integers(0, extra + 1))
             a, b = (np.unique(np.append(common, pick.integers(0, 2**63, k, np.uint64))) for k in (left, extra - left))
-            assert set(jaccard.part_keys(a, percent, largest)) & set(jaccard.part_keys(b, percent, largest))
+            own, other = (dict(zip(*jaccard.part_keys(g, percent, largest))) for g in (a, b))
+            common = own.keys() & other.keys()
+            assert common
+            # Whatever order decides which keys are spared, one stays with both.
+            order = {k: float(pick.random()) for k in own.keys() | other.keys()}
+            assert kept(own, common, order) & kept(other, common, order)
+
+
+def kept(keys, common, order):
+    """The keys left when the first ones of each cut are spared; those that only this set has come last."""
+    found = set()
+    for cut in set(keys.values()):
+        own = sorted((k for k, c in keys.items() if c == cut and k in common), key=order.get)
+        found.update(own[int(cut) >> jaccard.CUT_BITS:])
+    return found
 
 
 def test_no_link_is_lost_when_another_component_grows_larger():

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillcast.llm.common import BROADCAST_ROWS, sized, stored, utf8
@@ -18,6 +18,8 @@ from tillcast.llm.simhash import roots
 REMEMBERED = 1 << 20
 #: Products added up at a time.
 STEP = 1 << 22
+#: Bits that tell the cuts of one set apart.
+CUT_BITS = 16
 ODD_FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -69,14 +71,16 @@ def largest_sizes(percent: int, most: int) -> np.ndarray:
     return np.array(sizes + [max(sizes[-1] + 1, sizes[-1] * 100 // percent)])
 
 
-def part_keys(grams: np.ndarray, percent: int, largest: np.ndarray) -> np.ndarray:
-    """Keys of which any two linked sets share at least one.
+def part_keys(grams: np.ndarray, percent: int, largest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which any two linked sets share at least one, and the cut that each key is from.
 
     Linked sets of at most s n-grams differ in at most d = 2s(100-percent)/(100+percent).
     With d+e+1 parts by hash, more than e parts are equal in both. One of those holds
     n-grams, unless both sets leave more than e parts empty; such sets are cut once more.
+    A set with f < e empty parts shares more than e-f keys of that cut, so it can spare e-f
+    of them. The upper bits of a cut's number (:data:`CUT_BITS`) say how many.
     """
-    keys = []
+    keys, cuts = [], []
     own = int(np.searchsorted(largest, len(grams)))
     for size_class in (own, own + 1):
         differ = 2 * int(largest[size_class]) * (100 - percent) // (100 + percent)
@@ -89,8 +93,10 @@ def part_keys(grams: np.ndarray, percent: int, largest: np.ndarray) -> np.ndarra
             begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             sums = np.add.reduceat(mixed(cut), begin)
             keys.append(mixed(sums ^ mixed(part[begin] + np.uint64(size_class << 32), seed)))
-            seed, left = seed + 1, parts - len(begin)
-    return np.concatenate(keys)
+            left = parts - len(begin)
+            cuts.append(np.full(len(begin), max(0, empty - left) << CUT_BITS | 2 * seed | size_class % 2))
+            seed += 1
+    return np.concatenate(keys), np.concatenate(cuts)
 
 
 def linked_rows(grams: list[np.ndarray], asked: np.ndarray, family: np.ndarray, percent: int, joined: np.ndarray | None = None) -> np.ndarray:
@@ -195,36 +201,47 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     yield name, grams
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, keys, held = [], [], 0
+        names, keys, cuts, held = [], [], [], 0
         def ready():
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(names, list(map(len, keys))))], ["key", "grams"])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(names, list(map(len, keys)))),
+                                               pa.array(np.concatenate(cuts))], ["key", "grams", "cut"])
         for name, grams in distinct(batches):
             names.append(name)
-            keys.append(part_keys(grams, percent, largest))
-            held += len(keys[-1])
+            own = part_keys(grams, percent, largest)
+            keys.append(own[0])
+            cuts.append(own[1])
+            held += len(own[0])
             if held > REMEMBERED:
                 yield ready()
-                names, keys, held = [], [], 0
+                names, keys, cuts, held = [], [], [], 0
         if names:
             yield ready()
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links every set to the first one with the same key; rows come in the order of keys."""
-        last = head = None
+        """The sets that share a key, the first one of a key once for each other; rows come in the order of keys."""
+        last, head = None, (0, 0)
         for batch in (b for b in batches if len(b)):
-            key, name = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            key, name, cut = (batch.column(k).to_numpy() for k in range(3))
             fresh = np.append(key[0] != last, key[1:] != key[:-1])
             lead = np.maximum.accumulate(np.where(fresh, np.arange(len(key)), -1))
-            heads = np.where(lead >= 0, name[lead], head)
+            heads, head_cuts = (np.where(lead >= 0, own[lead], first) for own, first in zip((name, cut), head))
             other = heads != name
-            yield pa.RecordBatch.from_arrays([pa.array(heads[other].astype(np.int64)), pa.array(name[other])], ["a", "b"])
-            last, head = key[-1], int(heads[-1])
+            both = ((key, key), (heads, name), (head_cuts, cut))
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(a[other], b[other])) for a, b in both], ["key", "grams", "cut"])
+            last, head = key[-1], (heads[-1], head_cuts[-1])
 
-    edges = (
-        texts.select("text").mapInArrow(keyed, "key long, grams long").repartition("key").sortWithinPartitions("key")
-        .mapInArrow(neighbours, "a long, b long")
+    shared = (
+        texts.select("text").mapInArrow(keyed, "key long, grams long, cut long").repartition("key").sortWithinPartitions("key")
+        .mapInArrow(neighbours, "key long, grams long, cut long").distinct().checkpoint()
     )
-    family = connected(edges.distinct()).select(F.col("node").alias("grams"), F.col("component").alias("family")).checkpoint()
+    # Every set spares its most frequent keys: common phrases tie no families together.
+    frequent = Window.partitionBy("grams", "cut").orderBy(F.desc("holders"), "key")
+    telling = (
+        shared.join(shared.groupBy("key").agg(F.count("*").alias("holders")), "key").withColumn("place", F.row_number().over(frequent))
+        .where(F.col("place") > F.shiftright("cut", CUT_BITS)).select("key", "grams").checkpoint()
+    )
+    edges = telling.join(telling.groupBy("key").agg(F.min("grams").alias("a")), "key").select("a", F.col("grams").alias("b"))
+    family = connected(edges).select(F.col("node").alias("grams"), F.col("component").alias("family")).checkpoint()
 
     families = rows.select("grams", "n_shingles").distinct().join(family, "grams").groupBy("family").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("sets"))
     total = families.agg(F.sum("weight")).first()[0] or 0
@@ -258,8 +275,8 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return tasks.groupBy(*keys).applyInArrow(product, "a long, b long").checkpoint()
 
     # Small families share tasks.
-    shared = F.pmod(F.xxhash64("family"), F.lit(max(1, int(total // task_grams))))
-    links = multiplied(contents(families.where("blocks = 1")).select(*columns, F.lit(True).alias("asked"), shared.alias("task")), "task")
+    together = F.pmod(F.xxhash64("family"), F.lit(max(1, int(total // task_grams))))
+    links = multiplied(contents(families.where("blocks = 1")).select(*columns, F.lit(True).alias("asked"), together.alias("task")), "task")
     if families.where("blocks > 1").count():
         large = stored(contents(families.where("blocks > 1")).dropDuplicates(["grams"]))
         block, blocks = F.pmod("grams", "blocks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
