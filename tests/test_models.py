@@ -90,8 +90,7 @@ def test_forecasts_cover_every_request_once_and_clip(spark, odd, job):
 
     import pyarrow.parquet as pq
 
-    from tillcast.plans import modeling
-
+    
     out = getattr(modeling, job)(spark, odd, settings=TUNED.replace(rounds=3, max_depth=4)).collect()
     requests = pq.read_table(os.path.join(odd, "forecast_requests.parquet")).to_pandas()
     assert sorted(r.ID for r in out) == sorted(requests["ID"].tolist())
@@ -103,11 +102,18 @@ def test_forecasts_cover_every_request_once_and_clip(spark, odd, job):
 
 
 def test_queries_fit_all_rounds_of_their_settings(spark, sf_small):
-    from tillcast.plans import modeling
-
+    
     fitted = modeling.fit_regressor(spark, sf_small).first()
     assert fitted.trees == DEFAULT.rounds and fitted.train_rmse < fitted.mean_rmse
     curve = modeling.learning_curve(spark, sf_small, rounds=5).collect()
     assert [r.round for r in curve] == [1, 2, 3, 4, 5]
     folds = modeling.cross_validate(spark, sf_small).collect()
     assert [r.fold for r in folds] == [0, 1, 2, None] and folds[0].train_rows < folds[1].train_rows
+
+
+def test_few_rows_are_fitted_in_few_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, numPartitions=cores + 90)
+    own = tr.gathered(rows)
+    assert own.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in own.collect()) == list(range(1000))
