@@ -138,3 +138,17 @@ def test_presets_are_compared_side_by_side(spark, monkeypatch):
     assert [(r["model"], r["mean_rmse"], r["rank"]) for r in rows] == [
         ("shallow_wide_bins", 4.0, 1), ("balanced_sampled", 6.0, 2), ("deep_regularised", 8.0, 3)]
     assert winner == "shallow_wide_bins" and test.count() == 1
+
+
+def test_holdout_check_fits_each_distinct_month_once(spark, monkeypatch):
+    # 600 training rows that hold six different feature vectors, and a block to score.
+    grid = spark.range(660).selectExpr(
+        "cast(if(id < 600, 24, 25) as int) AS date_block_num", "cast(id % 6 as double) AS lag_1", "0D AS lag_2", "1D AS mean_3",
+        "1D AS month_of_year", "cast(id % 6 + id % 2 as double) AS units")
+    fitted, fit = [], tr.fit
+    monkeypatch.setattr(modeling, "read_sales", lambda spark, root: None)
+    monkeypatch.setattr(modeling, "monthly_training", lambda sales: grid)
+    monkeypatch.setattr(tr, "fit", lambda df, *a, **k: (fitted.append(df.count()), fit(df, *a, **k))[1])
+    row = modeling.forecast_holdout_check(spark, "unused").first()
+    assert fitted == [6]
+    assert row.n_test == 60 and row.rmse < 0.2 < row.naive_rmse and row.acceptable

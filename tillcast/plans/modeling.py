@@ -536,7 +536,7 @@ def forecast_holdout_check(spark: SparkSession, root: str, settings: ModelSettin
     sales = read_sales(spark, root)
     grid = cut_lineage(monthly_training(sales))
     train, test = grid.where(F.col("date_block_num") < 25), grid.where(F.col("date_block_num") == 25)
-    model = tr.fit(train, MONTHLY_FEATURES, "units", settings)
+    model = tr.fit(tr.condensed(train, MONTHLY_FEATURES, "units"), MONTHLY_FEATURES, "units", settings, weight="rows")
     m = tr.metrics(model.score(test), "units")
     naive = tr.metrics(test.withColumn("prediction", F.col("lag_1")), "units")
     return _frame(spark, [{"n_test": m["n"], "rmse": m["rmse"], "mae": m["mae"], "naive_rmse": naive["rmse"],
