@@ -143,3 +143,30 @@ def test_stage_round_trip_ignores_session_time_zone(spark, sf_small):
         assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_stage_files_are_compressed(spark, tmp_path):
+    from tillcast.sources.stage_files import read_stage, write_stage
+
+    rows = spark.range(1000).selectExpr("id", "if(id % 3 = 0, null, 'a, \"b\"') AS name").coalesce(1)
+    write_stage(rows, str(tmp_path / "stage"))
+    assert [p.name.endswith(".csv.gz") for p in (tmp_path / "stage").glob("part-*")] == [True]
+    back = read_stage(spark, str(tmp_path / "stage"), rows.schema)
+    assert back.count() == 1000 and back.exceptAll(rows).count() == 0
+
+
+def test_sales_lines_move_once_per_joined_table(spark, sf_small):
+    import re
+
+    from tillcast.plans import prepare
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # Stock and catalog as if they were too large to broadcast.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = prepare.prepare_sales(spark, sf_small)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*item_cnt_day", plan)
+    assert len(moved) == 2

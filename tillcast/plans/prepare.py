@@ -75,11 +75,20 @@ def cleared_values(sales: DataFrame, catalog: DataFrame, columns: list[str]) ->
 
 
 def prepare(sales: DataFrame, stock: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The cleared dataset, with the category text replaced by its code."""
-    rows = filled(joined_sales(sales, stock, catalog))
+    """The cleared dataset, with the category text replaced by its code.
+
+    The text is coded in the catalog, so that the sales lines need not be moved once more for it.
+    """
     dictionary = build_dictionaries(cleared_values(sales, catalog, ["item_category"]).select(
         F.col("value").alias("item_category")), ["item_category"])
-    return apply_dictionary(rows, "item_category", dictionary).select(CLEARED_COLUMNS)
+    coded = apply_dictionary(catalog.fillna(UNKNOWN_CATEGORY, ["item_category"]), "item_category", dictionary)
+    # One row, which holds null if every item sold has a category.
+    unknown = dictionary.agg(F.max(F.when(F.col("value") == UNKNOWN_CATEGORY, F.col("code"))).alias("_unknown"))
+    rows = joined_sales(sales, stock, coded).crossJoin(F.broadcast(unknown))
+    return rows.withColumns({
+        "item_category_id": F.coalesce("item_category_id", F.lit(-1).cast("long")),
+        "item_category": F.coalesce("item_category", "_unknown"),
+    }).select(CLEARED_COLUMNS)
 
 
 def prepare_sales(spark: SparkSession, root: str) -> DataFrame:

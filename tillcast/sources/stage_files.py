@@ -16,9 +16,9 @@ DATE_PATTERN = "yyyy-MM-dd"
 
 
 def write_stage(df: DataFrame, path: str) -> None:
-    """Write headed comma-separated text (no index column); nulls as empty fields."""
+    """Write headed comma-separated text (no index column), compressed by gzip; nulls as empty fields."""
     (df.write.mode("overwrite").option("header", True).option("timestampNTZFormat", NTZ_PATTERN)
-     .option("dateFormat", DATE_PATTERN).csv(path))
+     .option("dateFormat", DATE_PATTERN).option("compression", "gzip").csv(path))
 
 
 def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
