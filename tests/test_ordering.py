@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tillcast.operators.ordering import dense_index, forward_fill, row_lags, trailing_mean
+from tillcast.operators.ordering import dense_index, forward_fill, in_ranges, range_fill, range_lags, row_lags, trailing_mean
 
 
 def _table(spark, rows, partitions):
@@ -78,3 +78,18 @@ def test_missing_keys_count_as_one_key_and_columns_fill_together(spark):
     out = forward_fill(row_lags(df, "n", [1], key="item", chunk_rows=2), {"n": "n_fill", "t": "t_fill"}, key="item", chunk_rows=2)
     assert [(r.lag_1, r.n_fill, r.t_fill) for r in out.orderBy("seq").collect()] == [
         (None, 1, None), (1, 1, "x"), (None, 1, "x"), (None, None, None), (None, 5, "y")]
+
+
+def test_lags_and_fill_in_ranges_match_those_in_chunks(spark):
+    """One key spans many ranges, some ranges hold less than three rows, and quantities are missing in long runs."""
+    rows = _rows()[:40] + [("hot", t, None) for t in range(400, 420)] + [(None, t, 2.0 * t) for t in range(6)]
+    order = ["item", "t", "qty"]
+    dense = dense_index(_table(spark, rows, 4), order, partitions=5)
+    lagged = row_lags(dense, "qty", [1, 2, 3], key="item", chunk_rows=16)
+    rolled = lagged.withColumn("rm", trailing_mean(["lag_1", "lag_2", "lag_3"]))
+    columns = [*order, "lag_1", "lag_2", "lag_3", "filled"]
+    expected = forward_fill(rolled, {"rm": "filled"}, key="item", chunk_rows=16).orderBy("seq").select(columns).collect()
+    for parts in (1, 5, 40):
+        stored = range_lags(in_ranges(_table(spark, rows, 4), order, partitions=parts), "qty", [1, 2, 3], key="item")
+        rolled = stored.withColumn("rm", trailing_mean(["lag_1", "lag_2", "lag_3"]))
+        assert range_fill(rolled, "rm", "filled", key="item").orderBy("_place").select(columns).collect() == expected

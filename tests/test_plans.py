@@ -48,3 +48,10 @@ def test_category_dictionary_does_not_repeat_the_sales_joins(spark, sf_small):
     full = [s for s in scans if "loaded_at" in s]
     # One full read for the joined rows; the dictionary reads only the item ids.
     assert len(full) == 1, scans
+
+
+def test_item_history_reads_stored_rows_in_place(spark, sf_small):
+    plan = _plan(features.history_features(prepare.prepare_sales(spark, sf_small)))
+    exchanges = [line for line in plan.splitlines() if " Exchange " in line]
+    # Only summaries with a few rows per range are gathered; the sales rows aren't shuffled again.
+    assert "Bucketed: true" in plan and all("SinglePartition" in line for line in exchanges), exchanges

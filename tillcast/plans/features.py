@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import calendar_parts, log_price
-from tillcast.operators.ordering import dense_index, forward_fill, row_lags, trailing_mean
+from tillcast.operators.ordering import in_ranges, range_fill, range_lags, trailing_mean
 from tillcast.operators.profile import column_fences, fence_filter
 from tillcast.plans import prepare as prep
 from tillcast.session import cut_lineage
@@ -39,12 +39,16 @@ FIRST_BLOCK, LAST_BLOCK = 0, 25
 
 
 def history_features(cleared: DataFrame) -> DataFrame:
-    """Per-item row lags and rolling mean, with nulls filled; the row count is unchanged."""
-    ordered = dense_index(cleared, HISTORY_ORDER, name="_iseq")
-    lagged = row_lags(ordered, "item_cnt_day", [1, 2, 3], seq="_iseq", key="item_id",
-                      names={1: "lag_1_months", 2: "lag_2_months", 3: "_lag_3"})
+    """Per-item row lags and rolling mean, with nulls filled; the row count is unchanged.
+
+    The ordered rows are stored once; steps that read only some columns of the result,
+    as the fences do, read only these from the store.
+    """
+    ordered = in_ranges(cleared, HISTORY_ORDER)
+    lagged = range_lags(ordered, "item_cnt_day", [1, 2, 3], key="item_id",
+                        names={1: "lag_1_months", 2: "lag_2_months", 3: "_lag_3"})
     rolled = lagged.withColumn("_rm", trailing_mean(["lag_1_months", "lag_2_months", "_lag_3"]))
-    carried = forward_fill(rolled, {"_rm": "rolling_mean_3_months"}, seq="_iseq", key="item_id")
+    carried = range_fill(rolled, "_rm", "rolling_mean_3_months", key="item_id")
     return carried.withColumns(
         {
             "lag_1_months": F.coalesce("lag_1_months", F.lit(0.0)),
@@ -52,7 +56,7 @@ def history_features(cleared: DataFrame) -> DataFrame:
             "rolling_mean_3_months": F.coalesce("rolling_mean_3_months", F.lit(0.0)),
             "zero_stock_days": F.coalesce("zero_stock_days", F.lit(0.0)),
         }
-    ).drop("_iseq", "_lag_3", "_rm")
+    ).drop("_range", "_place", "_lag_3", "_rm")
 
 
 def fit_fences(df: DataFrame, columns=FENCED, approximate: bool = False,
@@ -84,14 +88,8 @@ def finish(df: DataFrame) -> DataFrame:
 
 
 def build(cleared: DataFrame, approximate_fences: bool = False) -> DataFrame:
-    """Cleared dataset to the final feature table.
-
-    The history features are materialised to the checkpoint folder before the
-    fences: each fence aggregates over the survivors of the previous one, and
-    without the cut every pass would recompute the ordering and lags.
-    """
-    history = cut_lineage(history_features(cleared))
-    return finish(fit_fences(history, approximate=approximate_fences)[0])
+    """Cleared dataset to the final feature table."""
+    return finish(fit_fences(history_features(cleared), approximate=approximate_fences)[0])
 
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +145,7 @@ def run(spark: SparkSession, input_root: str, output_root: str) -> dict:
                            read_catalog(spark, input_root))
     cleared = cut_lineage(cleared)
     before = cleared.count()
-    history = cut_lineage(history_features(cleared))
+    history = history_features(cleared)
     after = history.count()
     if before != after:
         raise RuntimeError(f"history features changed the row count: {before} -> {after}")
