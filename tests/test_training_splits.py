@@ -37,3 +37,18 @@ def test_model_error_report(spark, sf_small, tmp_path):
     total = report.where("view = 'all'").first()
     assert report.where("view = 'shop'").groupBy().sum("n").first()[0] == total.n
     assert spark.read.parquet(str(tmp_path / "residuals")).where("residual is not null").count() == total.n
+
+
+def test_rows_take_group_statistics_in_place(spark):
+    """The statistics are counted to be few and sent to the rows, whatever size the optimizer expects of them."""
+    rows = spark.range(40).selectExpr(
+        "id % 3 AS shop_id", "id % 5 AS brand_id", "id % 7 AS item_id", "1D AS item_cnt_day", "2D AS item_price", "0D AS discamount")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = modeling.with_group_stats(rows, rows)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+    assert {(r.shop_id, r.total_sales_per_shop) for r in joined.collect()} == {(0, 14.0), (1, 13.0), (2, 13.0)}
