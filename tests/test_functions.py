@@ -10,7 +10,7 @@ from tillcast.functions import columns as C
 from tillcast.operators import splits
 from tillcast.operators.encode import apply_dictionary, build_dictionaries
 from tillcast.operators.profile import fence_filter, iqr_fences
-from tillcast.operators.windows import period_lags
+from tillcast.operators.windows import month_grid, period_lags
 
 
 def test_calendar_parts(spark):
@@ -91,6 +91,18 @@ def test_period_lags_absent_month_counts_zero(spark):
     assert (row.lag_1, row.lag_2, row.mean_3) == (0.0, 6.0, 3.0)
 
 
+def test_month_grid_moves_only_the_totals(spark):
+    df = spark.createDataFrame(
+        [(1, 0, 3.0, "a"), (1, 3, None, "b"), (2, 2, 5.0, "c"), (2, 9, 1.0, "d"), (3, 8, 1.0, "e")],
+        "key int, date_block_num int, units double, note string")
+    grid = month_grid(df, ["key"], 4)
+    assert sorted(map(tuple, grid.collect()), key=lambda r: r[:2]) == [
+        (1, 0, 3.0, "a", 0), (1, 1, 0.0, None, 1), (1, 2, 0.0, None, 2), (1, 3, 0.0, "b", 3), (1, 4, 0.0, None, 4),
+        (2, 2, 5.0, "c", 0), (2, 3, 0.0, None, 1), (2, 4, 0.0, None, 2)]
+    plan = period_lags(grid, ["key"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_fold_bounds_and_ordered_cut():
     assert splits.fold_bounds(11, 3) == [(0, 5, 2), (1, 7, 2), (2, 9, 2)]
     assert splits.ordered_cut(11, 0.2) == 8

@@ -39,18 +39,18 @@ def month_grid(monthly: DataFrame, keys: list[str], last_block: int, block: str
                value: str = "units") -> DataFrame:
     """Complete each key's monthly history from its first block through ``last_block``.
 
-    Blocks without rows get ``value`` 0; ``age`` counts blocks since the
-    key's first block. The grid is generated per key with ``sequence`` and
-    joined back on the monthly totals, so it grows with keys x months only.
+    Blocks without rows get ``value`` 0 and null in other columns; ``age`` counts
+    blocks since the key's first block. Each row also makes the rows of the empty
+    blocks up to the key's next one, so only the monthly totals are shuffled, and
+    windows per key over the result need no further shuffle.
     """
-    firsts = monthly.groupBy(*keys).agg(F.min(block).alias("_first"))
-    grid = firsts.where(F.col("_first") <= last_block).select(
-        *keys, "_first",
-        F.explode(F.sequence(F.col("_first"), F.lit(last_block))).alias(block),
-    )
-    return (
-        grid.join(monthly.where(F.col(block) <= last_block), [*keys, block], "left")
-        .withColumn(value, F.coalesce(F.col(value), F.lit(0.0)))
-        .withColumn("age", (F.col(block) - F.col("_first")).cast("int"))
-        .drop("_first")
-    )
+    months = Window.partitionBy(*keys).orderBy(block)
+    following = F.coalesce(F.lead(block).over(months), F.lit(last_block + 1))
+    others = [c for c in monthly.columns if c not in (*keys, block)]
+    grid = monthly.where(F.col(block) <= last_block).withColumns(
+        {"_next": following, "_first": F.min(block).over(months)}
+    ).select("*", F.explode(F.sequence(F.col(block), F.greatest(F.col(block), F.col("_next") - 1))).alias("_block"))
+    own = {c: F.when(F.col("_block") == F.col(block), F.col(c)) for c in others}
+    own[value] = F.coalesce(own[value], F.lit(0.0))
+    return grid.select(*keys, F.col("_block").alias(block), *[own[c].alias(c) for c in others],
+                       (F.col("_block") - F.col("_first")).cast("int").alias("age"))
