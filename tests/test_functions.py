@@ -11,6 +11,7 @@ from tillcast.operators import splits
 from tillcast.operators.encode import apply_dictionary, build_dictionaries
 from tillcast.operators.profile import fence_filter, iqr_fences
 from tillcast.operators.windows import month_grid, period_lags
+from tillcast.plans.evaluation import monthly_grid
 
 
 def test_calendar_parts(spark):
@@ -103,6 +104,18 @@ def test_month_grid_moves_only_the_totals(spark):
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
+def test_stock_days_join_leaves_the_grid_in_place(spark):
+    sales = spark.createDataFrame([(1, 7, 10, 2.0), (2, 7, 13, 1.0)], "shop_id long, item_id long, date_block_num int, item_cnt_day double")
+    stock = spark.createDataFrame(
+        [(1, 7, 2018, 12, "3"), (1, 7, 2018, 12, "4"), (1, 7, 2018, 13, "9"), (1, 7, None, 1, "9"), (2, 8, 2019, 2, "5")],
+        "store long, itemid long, stock_year int, stock_month int, zero_balance_days string")
+    grid = monthly_grid(sales, stock, 13)
+    # Monthly totals by month and by pair, stock days by month and by pair.
+    assert grid._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    assert {(r.shop_id, r.date_block_num): r.zero_stock_days for r in grid.collect()} == {
+        (1, 10): None, (1, 11): 4.0, (1, 12): None, (1, 13): None, (2, 13): None}
+
+
 def test_fold_bounds_and_ordered_cut():
     assert splits.fold_bounds(11, 3) == [(0, 5, 2), (1, 7, 2), (2, 9, 2)]
     assert splits.ordered_cut(11, 0.2) == 8

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import block_month, block_year
+from tillcast.functions.columns import block_of
 from tillcast.operators import aggregates as agg
 from tillcast.operators import splits
 from tillcast.operators.ordering import dense_index
@@ -59,14 +59,12 @@ def monthly_grid(sales: DataFrame, stock: DataFrame, last_block: int = LAST_FULL
     """The month-ahead training table: zero-filled monthly history with month lags and stock-outs."""
     grid = month_grid(pair_monthly(sales), ["shop_id", "item_id"], last_block)
     grid = add_period_lags(grid, ["shop_id", "item_id"])
-    days = agg.stock_month_days(stock)
-    with_stock = grid.join(
-        days,
-        (grid.shop_id == days.store) & (grid.item_id == days.itemid)
-        & (block_year(grid.date_block_num) == days.stock_year)
-        & (block_month(grid.date_block_num) == days.stock_month),
-        "left",
-    )
+    # A pair's days of all months come as one map, so that the grid stays in place for the join.
+    days = agg.stock_month_days(stock).where(
+        F.col("stock_month").between(1, 12) & F.col("stock_year").isNotNull()).groupBy("store", "itemid").agg(
+        F.map_from_entries(F.collect_list(F.struct(block_of("stock_year", "stock_month"), "zero_stock_days"))).alias("_days"))
+    with_stock = grid.join(days, (grid.shop_id == days.store) & (grid.item_id == days.itemid), "left").withColumn(
+        "zero_stock_days", F.try_element_at("_days", F.col("date_block_num")))
     return with_stock.select("shop_id", "item_id", "date_block_num", "units", "lag_1", "lag_2", "mean_3",
                              "zero_stock_days", "age")
 
