@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from tillcast.operators import profile
 from tillcast.plans import profiling, quality
 
 SCALES = ["sf0.001", "odd"]
@@ -87,3 +88,11 @@ def test_columns_without_values_have_rows(spark):
         assert (rows["b"]["count"], rows["b"]["mean"], rows["a"]["count"]) == (0, None, 2)
         fences = {r.measure: r for r in profile.iqr_fences(df, ["a", "b"], approximate=approximate).collect()}
         assert (fences["b"].lower, fences["b"].kept, fences["b"].dropped, fences["a"].kept) == (None, 0, 2, 2)
+
+
+def test_whiskers_need_no_join_by_group(spark):
+    values = spark.createDataFrame([("a", v) for v in (1.0, 2.0, 3.0, 4.0, 90.0)] + [("b", 5.0)], "g string, value double")
+    found = profile.box_summary(values, ["g"])
+    assert {r.g: (r.median, r.lower_whisker, r.upper_whisker, r.outliers) for r in found.collect()} == {
+        "a": (3.0, 1.0, 4.0, 1), "b": (5.0, 5.0, 5.0, 0)}
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
