@@ -96,3 +96,9 @@ def test_whiskers_need_no_join_by_group(spark):
     assert {r.g: (r.median, r.lower_whisker, r.upper_whisker, r.outliers) for r in found.collect()} == {
         "a": (3.0, 1.0, 4.0, 1), "b": (5.0, 5.0, 5.0, 0)}
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_deliveries_are_dealt_out_before_they_are_grouped(spark, sf_small):
+    plan = quality.dedupe_sales(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    before, after = plan.split("Exchange hashpartitioning")
+    assert "HashAggregate" in before and "Aggregate" not in after

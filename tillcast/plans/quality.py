@@ -78,11 +78,12 @@ _SALES_BUT_LOADED = [f.name for f in SALES_DAILY.fields if f.name != "loaded_at"
 def dedupe_sales(spark: SparkSession, root: str) -> DataFrame:
     """One row per repeatedly delivered sales line, with its delivery count and first/last arrival.
 
-    Grouping treats nulls as equal, and the aggregate is combined map-side, so
-    a line delivered many times adds one partial row per task to the shuffle.
+    Grouping treats nulls as equal. Most lines arrive once, so lines are dealt out before
+    they are grouped: combining them in the tasks that read the table would hold almost
+    every line of a file in memory and make the shuffle no smaller.
     """
     s = read_sales(spark, root)
-    out = s.groupBy(*_SALES_BUT_LOADED).agg(
+    out = s.repartition(*_SALES_BUT_LOADED).groupBy(*_SALES_BUT_LOADED).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
