@@ -72,6 +72,13 @@ def test_condensed_rows_give_the_same_model(spark):
     assert [r[0] for r in light] == pytest.approx([r[0] for r in whole], rel=1e-6)
 
 
+def test_condensed_rows_can_be_condensed_again(spark):
+    df = planted(spark).withColumns({"a": F.round("a", 1), "b": F.round("b", 1)})
+    steps = tr.condensed(df.groupBy("date_block_num", "a", "b", "y").agg(F.count("*").alias("n")), ["a", "b"], "y", weight="n")
+    found = lambda few: {(r.a, r.b): (pytest.approx(r.y), r.rows) for r in few.collect()}
+    assert found(steps) == {(r.a, r.b): (r.y, r.rows) for r in tr.condensed(df, ["a", "b"], "y").collect()}
+
+
 def test_forecast_file_holds_every_request_in_order(spark, odd):
     folder = os.path.join(tempfile.mkdtemp(), "forecast")
     out = modeling.forecast_march(spark, odd, settings=DEFAULT.replace(rounds=2))
