@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import clip
 from tillcast.operators.quantiles import exact_quantiles
+from tillcast.session import cut_lineage
 
 QUANTILES = {"low": 0.1, "mid": 0.5, "high": 0.9}
 INPUTS = ["lag_1", "lag_2", "mean_3", "usual", "age"]
@@ -39,13 +40,18 @@ def demand_ranges(rows: DataFrame, block: int, depth: int = 6, leaf_rows: int =
     something sold. Units are clipped to the range of forecasts before the tree
     is fitted, so a few huge orders don't shape it.
     """
-    table = VectorAssembler(inputCols=INPUTS, outputCol="features").transform(rows)
-    known = table.where((F.col("date_block_num") < block) & (F.col("age") > 0)).withColumn(
-        "value", clip("units", 0.0, LARGEST))
-    tree = DecisionTreeRegressor(labelCol="value", maxDepth=depth, minInstancesPerNode=leaf_rows, leafCol="leaf", seed=seed)
-    model = tree.fit(known)
-    spread = exact_quantiles(model.transform(known).select("leaf", "value"), ["leaf"], list(QUANTILES.values()))
+    assembler = VectorAssembler(inputCols=INPUTS, outputCol="features")
+    known = rows.where((F.col("date_block_num") < block) & (F.col("age") > 0)).withColumn("value", clip("units", 0.0, LARGEST))
+    # Months with equal history and units count as one example with their number as weight.
+    examples = assembler.transform(cut_lineage(
+        known.where("value IS NOT NULL").groupBy(*INPUTS, "value").agg(F.count(F.lit(1)).cast("double").alias("rows"))))
+    total = examples.agg(F.sum("rows")).first()[0] or 1.0
+    # Half a row less than the smallest leaf, as the share is rounded.
+    tree = DecisionTreeRegressor(labelCol="value", weightCol="rows", maxDepth=depth, leafCol="leaf", seed=seed,
+                                 minWeightFractionPerNode=min(0.49, (leaf_rows - 0.5) / total))
+    model = tree.fit(examples)
+    spread = exact_quantiles(model.transform(examples).select("leaf", "value", "rows"), ["leaf"], list(QUANTILES.values()), weight="rows")
     # At most two to the power of the depth leaves.
-    placed = model.transform(table.where(F.col("date_block_num") == block)).join(F.broadcast(spread), "leaf", "left")
+    placed = model.transform(assembler.transform(rows.where(F.col("date_block_num") == block))).join(F.broadcast(spread), "leaf", "left")
     return placed.select("shop_id", "item_id", "date_block_num", "units",
                          *[F.col("quantiles")[i].alias(name) for i, name in enumerate(QUANTILES)])

@@ -61,7 +61,8 @@ def features_in_time(sales: DataFrame, requests: DataFrame, last_block: int) ->
     months = Window.partitionBy(*PAIR).orderBy("date_block_num")
 
     def back(kind: str, k: int) -> Column:
-        return F.coalesce(F.sum(f"_{kind}_{k}").over(months.rangeBetween(-k, -k)), F.lit(0.0))
+        # A pair has a row for every month from its first one, so k months back is k rows back.
+        return F.coalesce(F.lag(f"_{kind}_{k}", k).over(months), F.lit(0.0))
 
     known = [back("known", k) for k in range(1, REACH + 1)]
     late = [back("late", k) for k in range(1, REACH + 1)]
